@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators import exposure as E
 from roadrisk.operators.enrich import with_local_hour
-from roadrisk.plans.pipeline import flagged_weather, hourly_weather_table, joined_facts, normalized_collisions
+from roadrisk.plans.pipeline import (
+    flagged_weather, hourly_weather_table, joined_facts, normalized_collisions, pipeline_sql,
+)
 
 
 def weather_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,42 @@ def join_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.groupBy("station_id", "year", "month")
             .agg(F.count(F.lit(1)).alias("collisions"), F.count_if(F.col("_matched")).alias("joined"))
             .withColumn("match_pct", F.try_divide(F.col("joined").cast("double"), F.col("collisions")) * 100.0))
+
+
+# Reference SQL (DuckDB) for each query above; see ``pipeline.PIPELINE_CTES_SQL``.
+_CONDITIONS = "(VALUES ('rain'), ('snow'), ('windy'), ('low_visibility'), ('freezing')) c(condition)"
+_FLAG_OF = ("CASE c.condition WHEN 'rain' THEN {t}.rain WHEN 'snow' THEN {t}.snow WHEN 'windy' THEN {t}.windy "
+            "WHEN 'low_visibility' THEN {t}.low_visibility ELSE {t}.freezing END")
+WEATHER_BASELINE_SQL = pipeline_sql(f"""
+SELECT w.station_id, CAST(year(w.observed_utc) AS INTEGER) AS year, CAST(month(w.observed_utc) AS INTEGER) AS month,
+  c.condition, CAST(count(*) AS BIGINT) AS observations, CAST(count_if({_FLAG_OF.format(t='w')}) AS BIGINT) AS flagged,
+  count_if({_FLAG_OF.format(t='w')}) / count(*) AS fraction
+FROM flagged w, {_CONDITIONS} GROUP BY ALL""")
+_HOURLY_BASELINE = f"""
+, hourly_baseline AS (
+  SELECT h.station_id, CAST(year(h.local_hour) AS INTEGER) AS year, CAST(month(h.local_hour) AS INTEGER) AS month,
+    c.condition, CAST(count(*) AS BIGINT) AS hours, CAST(count_if({_FLAG_OF.format(t='h')}) AS BIGINT) AS flagged_hours,
+    count_if({_FLAG_OF.format(t='h')}) / count(*) AS fraction
+  FROM hourly h, {_CONDITIONS} GROUP BY ALL)
+, comparison AS (
+  SELECT b.station_id, b.year, b.month, b.condition, f.collisions, f.flagged_collisions, b.hours, b.flagged_hours,
+    f.flagged_collisions / f.collisions AS collision_share, b.flagged_hours / b.hours AS prevalence,
+    f.flagged_collisions * b.hours > b.flagged_hours * f.collisions AS exceeds
+  FROM hourly_baseline b JOIN (
+    SELECT x.station_id, x.year, x.month, c.condition, CAST(count(*) AS BIGINT) AS collisions,
+      CAST(count_if({_FLAG_OF.format(t='x')}) AS BIGINT) AS flagged_collisions
+    FROM facts x, {_CONDITIONS} GROUP BY ALL) f
+  ON b.station_id = f.station_id AND b.year = f.year AND b.month = f.month AND b.condition = f.condition)
+"""
+WEATHER_BASELINE_HOURLY_SQL = pipeline_sql(_HOURLY_BASELINE + "SELECT * FROM hourly_baseline")
+BASELINE_COMPARISON_SQL = pipeline_sql(_HOURLY_BASELINE + "SELECT * FROM comparison")
+OVERREPRESENTATION_SUMMARY_SQL = pipeline_sql(_HOURLY_BASELINE + """
+SELECT station_id, condition, CAST(count(*) AS BIGINT) AS months_compared,
+  CAST(count_if(exceeds) AS BIGINT) AS months_exceeding, count_if(exceeds) / count(*) AS exceed_share
+FROM comparison GROUP BY ALL""")
+JOIN_MATCH_RATES_SQL = pipeline_sql("""
+SELECT c.station_id, c.year, c.month, CAST(count(*) AS BIGINT) AS collisions,
+  CAST(count(h.local_hour) AS BIGINT) AS joined, count(h.local_hour) / count(*) * 100 AS match_pct
+FROM norm_collisions_y c LEFT JOIN hourly h
+  ON c.station_id = h.station_id AND date_trunc('hour', c.occurred_at) = h.local_hour
+WHERE c.occurred_at IS NOT NULL GROUP BY ALL""")

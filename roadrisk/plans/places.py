@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import locations as L
-from roadrisk.plans.pipeline import joined_facts
+from roadrisk.plans.pipeline import joined_facts, pipeline_sql
 
 
 def location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,38 @@ def lookup_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct location labels and distinct places, NULL counting as a value."""
     return L.location_cardinality(joined_facts(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for each query above; see ``pipeline.PIPELINE_CTES_SQL``.
+_GEO = "latitude IS NOT NULL AND latitude <> 0"
+LOCATION_HOTSPOTS_SQL = pipeline_sql(f"""
+SELECT segment, location, latitude, longitude, CAST(count(*) AS BIGINT) AS collisions
+FROM fact_segments WHERE {_GEO} GROUP BY ALL""")
+LOCATION_WEATHER_PROFILE_SQL = pipeline_sql(f"""
+SELECT location, latitude, longitude, CAST(count(*) AS BIGINT) AS total,
+  CAST(count_if(rain) AS BIGINT) AS rain_count, count_if(rain) / count(*) * 100 AS rain_pct,
+  CAST(count_if(snow) AS BIGINT) AS snow_count, count_if(snow) / count(*) * 100 AS snow_pct,
+  CAST(count_if(windy) AS BIGINT) AS windy_count, count_if(windy) / count(*) * 100 AS windy_pct,
+  CAST(count_if(low_visibility) AS BIGINT) AS low_visibility_count, count_if(low_visibility) / count(*) * 100 AS low_visibility_pct,
+  CAST(count_if(freezing) AS BIGINT) AS freezing_count, count_if(freezing) / count(*) * 100 AS freezing_pct
+FROM facts WHERE {_GEO} GROUP BY location, latitude, longitude""")
+LOCATION_CONDITION_SHARES_SQL = pipeline_sql(f"""
+SELECT segment AS condition, location, latitude, longitude, flagged, total, CAST(flagged AS DOUBLE) / total * 100 AS percent
+FROM (
+  SELECT s.segment, f.location, f.latitude, f.longitude, CAST(count(*) AS BIGINT) AS flagged,
+    CAST(any_value(t.total) AS BIGINT) AS total
+  FROM fact_segments f JOIN (SELECT location, latitude, longitude, count(*) AS total FROM facts WHERE {_GEO}
+                             GROUP BY ALL) t
+    ON f.location IS NOT DISTINCT FROM t.location AND f.latitude = t.latitude AND f.longitude IS NOT DISTINCT FROM t.longitude
+  JOIN (SELECT segment FROM segment_names WHERE segment NOT IN ('overall', 'inclement')) s ON f.segment = s.segment
+  GROUP BY s.segment, f.location, f.latitude, f.longitude)""")
+SHARE_BAND_LOCATIONS_SQL = "SELECT * FROM (" + LOCATION_CONDITION_SHARES_SQL + ") WHERE percent > 50 AND percent < 100"
+LOOKUP_POINT_SQL = pipeline_sql(f"""
+, point AS (
+  SELECT latitude, longitude FROM facts WHERE {_GEO} AND longitude IS NOT NULL
+  GROUP BY latitude, longitude ORDER BY count(*) DESC, latitude, longitude LIMIT 1)
+SELECT f.collision_id, f.occurred_at, f.latitude, f.longitude, f.location
+FROM facts f JOIN point p ON f.latitude = p.latitude AND f.longitude = p.longitude WHERE f.rain""")
+LOCATION_CARDINALITY_SQL = pipeline_sql("""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT location FROM facts)) AS distinct_labels,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT location, latitude, longitude FROM facts)) AS distinct_places""")

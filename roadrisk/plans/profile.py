@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions import at_fixed_offset, keep_above_or_zero
 from roadrisk.operators.segments import filter_period
-from roadrisk.plans.pipeline import flagged_weather, normalized_collisions
+from roadrisk.plans.pipeline import flagged_weather, normalized_collisions, pipeline_sql
 from roadrisk.schemas import RAW_TABLES
 from roadrisk.sources import read_table, station_day_spine
 
@@ -78,3 +78,29 @@ def missing_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = days.join(seen, ["station_id", "day"], "left_anti")
     return (missing.join(pages, ["station_id", "day"], "left")
             .select("station_id", "day", F.coalesce(F.col("has_page"), F.lit(False)).alias("has_page")))
+
+
+# Reference SQL (DuckDB) for each query above; see ``pipeline.PIPELINE_CTES_SQL``.
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES)
+VALUE_FREQUENCIES_SQL = "SELECT borough, CAST(count(*) AS BIGINT) AS rows FROM collisions GROUP BY borough"
+WEATHER_VOCABULARY_SQL = """
+SELECT 'events' AS field, events AS value, CAST(count(*) AS BIGINT) AS rows FROM observations WHERE events IS NOT NULL GROUP BY events
+UNION ALL
+SELECT 'conditions', conditions, CAST(count(*) AS BIGINT) FROM observations WHERE conditions IS NOT NULL GROUP BY conditions"""
+HUMID_OBSERVATIONS_SQL = pipeline_sql("""
+SELECT station_id, observed_utc, CASE WHEN dew_point_f > 65 THEN dew_point_f ELSE 0.0 END AS dew_point_high FROM flagged""")
+COLLISION_INSTANTS_SQL = pipeline_sql("""
+SELECT collision_id, loaded_at, timezone('UTC', occurred_at + INTERVAL 5 HOUR) AS occurred_utc FROM norm_collisions""")
+COLLISIONS_IN_PERIOD_SQL = pipeline_sql("""
+SELECT collision_id, occurred_at, station_id, loaded_at FROM norm_collisions
+WHERE occurred_at >= TIMESTAMP '2015-07-01 00:00:00' AND occurred_at < TIMESTAMP '2015-08-01 00:00:00'""")
+STATION_DAY_MANIFEST_SQL = """
+SELECT s.station_id, CAST(d.day AS DATE) AS day
+FROM stations s, range(DATE '2012-07-01', least(DATE '2017-04-30', DATE '2017-05-10') + INTERVAL 1 DAY, INTERVAL 1 DAY) d(day)"""
+MISSING_WEATHER_DAYS_SQL = pipeline_sql("""
+, manifest AS (""" + STATION_DAY_MANIFEST_SQL + """)
+SELECT m.station_id, m.day,
+  EXISTS (SELECT 1 FROM weather_pages p WHERE p.station_id = m.station_id AND p.page_date = m.day) AS has_page
+FROM manifest m
+WHERE NOT EXISTS (SELECT 1 FROM flagged w WHERE w.station_id = m.station_id AND CAST(w.observed_local AS DATE) = m.day)""")

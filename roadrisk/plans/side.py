@@ -72,3 +72,24 @@ def approx_distinct_trip_minutes(spark: SparkSession, data_dir: str) -> DataFram
 def hashtag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each hashtag across posts, most frequent first."""
     return tag_frequencies(read_table(spark, data_dir, "posts")).orderBy(F.desc("occurrences"), "hashtag")
+
+
+# Reference SQL (DuckDB) for the queries above that have one exact answer.
+_INT = "CASE WHEN regexp_matches(trim({c}), '^[+-]?\\d+$') THEN try_cast(trim({c}) AS INTEGER) END"
+LINK_READINGS_ENRICHED_SQL = f"""
+SELECT r.reading_id, r.link_id, try_cast(trim(r.speed) AS DOUBLE) AS speed, {_INT.format(c='r.travel_time')} AS travel_time,
+  r.status, r.data_as_of, l.owner, l.borough, l.link_name
+FROM link_speeds r JOIN traffic_links l ON r.link_id = l.link_id"""
+LARGE_SCHOOLS_SQL = "SELECT dbn, boro FROM schools WHERE boro IS NOT NULL AND total_students > 500"
+VALID_SAT_SCORES_SQL = f"""
+SELECT dbn, math_score, takers, CAST(math_score AS BIGINT) * takers AS sum_scores FROM (
+  SELECT dbn, {_INT.format(c='sat_math_avg')} AS math_score, {_INT.format(c='sat_takers')} AS takers FROM sat_scores)
+WHERE math_score IS NOT NULL AND takers IS NOT NULL"""
+BOROUGH_SAT_AVERAGE_SQL = f"""
+SELECT boro, CAST(sum(sum_scores) AS BIGINT) AS sum_scores, CAST(sum(takers) AS BIGINT) AS takers,
+  CAST(trunc(sum(sum_scores) / sum(takers)) AS INTEGER) AS avg_math
+FROM ({LARGE_SCHOOLS_SQL}) s JOIN ({VALID_SAT_SCORES_SQL}) v ON s.dbn = v.dbn GROUP BY boro"""
+MEDIAN_TRIP_DURATION_SQL = "SELECT quantile_cont(trip_duration, 0.5) AS median_seconds FROM bike_trips"
+HASHTAG_FREQUENCIES_SQL = """
+SELECT tag AS hashtag, CAST(count(*) AS BIGINT) AS occurrences
+FROM (SELECT unnest(entities.hashtags).text AS tag FROM posts) WHERE tag IS NOT NULL GROUP BY tag"""
