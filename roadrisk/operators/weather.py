@@ -74,18 +74,19 @@ def add_flags(df: DataFrame, freezing_max_f: float = 32.0, windy_min_mph: float
     })
 
 
-def normalize_weather(raw: DataFrame, stations: DataFrame, **thresholds) -> DataFrame:
+def normalize_weather(raw: DataFrame, stations: DataFrame, keep=(), **thresholds) -> DataFrame:
     """Typed, flagged weather with UTC and station-local wall clocks.
 
     Lines without a valid UTC time (no-data notices, impossible dates) and lines
     of unknown stations are dropped; repeats and re-issues are kept. The
     station table is small and grows with the number of stations only, so the
-    join is left to the planner's size-checked broadcast.
+    join is left to the planner's size-checked broadcast. Columns in ``keep``
+    (such as provenance ids) are carried through.
     """
     typed = raw.withColumns(typed_report(raw)).where(F.col("observed_utc").isNotNull())
     zoned = typed.join(stations.select("station_id", "time_zone"), "station_id", "inner")
     local = zoned.withColumn("observed_local", utc_to_local(F.col("observed_utc"), F.col("time_zone")))
-    return add_flags(local, **thresholds).select(*FLAGGED_COLUMNS)
+    return add_flags(local, **thresholds).select(*FLAGGED_COLUMNS, *keep)
 
 
 def drop_short_records(lines: DataFrame, text_col: str, min_fields: int = 14, sep: str = ",") -> DataFrame:
