@@ -1,0 +1,9 @@
+"""Structured Streaming versions of weather ingestion, the collision join and counting."""
+
+from roadrisk.streaming.jobs import (
+    collision_join_stream, hourly_weather_stream, monthly_counts_stream, read_feed, upsert_partitions,
+    weather_ingest_stream,
+)
+
+__all__ = ["collision_join_stream", "hourly_weather_stream", "monthly_counts_stream", "read_feed",
+           "upsert_partitions", "weather_ingest_stream"]
