@@ -10,14 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date layouts of the collision feed: US month/day/year, and ISO
-# year-month-day optionally followed by a midnight time such as T00:00:00.000.
-US_DATE = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$"
-ISO_DATE = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:T\d{2}:\d{2}:\d{2}(?:\.\d+)?)?\s*$"
-# Hours and minutes without seconds, such as 9:38 or 17:05.
-CLOCK_HM = r"^\s*(\d{1,2}):(\d{2})\s*$"
-# Canonical UTC text of the weather feed: yyyy-MM-dd HH:mm:ss.
-UTC_TEXT = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\s*$"
 # 12-hour clock text such as 1:51 PM.
 CLOCK_12H = r"^\s*(\d{1,2}):(\d{2})\s*([AaPp][Mm])\s*$"
 
@@ -26,12 +18,25 @@ def _field(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(text, pattern, group).try_cast("int")
 
 
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
+
+
 def parse_date_parts(text: Column) -> tuple[Column, Column, Column]:
-    """(year, month, day) of US or ISO date text; NULLs when neither layout matches."""
-    us = text.rlike(US_DATE)
-    year = F.when(us, _field(text, US_DATE, 3)).otherwise(_field(text, ISO_DATE, 1))
-    month = F.when(us, _field(text, US_DATE, 1)).otherwise(_field(text, ISO_DATE, 2))
-    day = F.when(us, _field(text, US_DATE, 2)).otherwise(_field(text, ISO_DATE, 3))
+    """(year, month, day) of US (``M/d/yyyy``) or ISO (``yyyy-MM-dd[T...]``) date text.
+
+    Built from single-character splits rather than regular expressions: the
+    planner may repeat these expressions when it pushes filters down, so they
+    are kept cheap. Any part that is not a whole number gives NULL.
+    """
+    d = F.trim(text)
+    us = F.split(d, "/", -1)
+    iso = F.split(F.substring_index(d, "T", 1), "-", -1)
+    is_us = F.size(us) == 3
+    is_iso = (F.size(iso) == 3) & (F.length(F.get(iso, 0)) == 4)
+    year = F.when(is_us, _int(F.get(us, 2))).when(is_iso, _int(F.get(iso, 0)))
+    month = F.when(is_us, _int(F.get(us, 0))).when(is_iso, _int(F.get(iso, 1)))
+    day = F.when(is_us, _int(F.get(us, 1))).when(is_iso, _int(F.get(iso, 2)))
     return year, month, day
 
 
@@ -42,15 +47,24 @@ def combine_date_time(date_text: Column, time_text: Column) -> Column:
     unparsable.
     """
     year, month, day = parse_date_parts(date_text)
-    hour = _field(time_text, CLOCK_HM, 1)
-    minute = _field(time_text, CLOCK_HM, 2)
+    hm = F.split(F.trim(time_text), ":", -1)
+    ok = F.size(hm) == 2
+    hour = F.when(ok, _int(F.get(hm, 0)))
+    minute = F.when(ok & (F.length(F.get(hm, 1)) == 2), _int(F.get(hm, 1)))
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 
 
 def parse_utc_text(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a wall clock; NULL when not a real time."""
-    parts = [_field(text, UTC_TEXT, i) for i in range(1, 7)]
-    return F.try_make_timestamp_ntz(*parts)
+    """``yyyy-MM-dd HH:mm:ss`` text as a wall clock; NULL when not a real time.
+
+    The layout is fixed-width, so fields are cut by position and the
+    separators checked, with no regular expression per row.
+    """
+    t = F.trim(text)
+    layout_ok = ((F.length(t) == 19) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
+                 & (F.substring(t, 11, 1) == " ") & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":"))
+    parts = [_int(F.substring(t, pos, n)) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return F.when(layout_ok, F.try_make_timestamp_ntz(*parts))
 
 
 def clock_12h_to_time(day: Column, text: Column) -> Column:
@@ -74,12 +88,19 @@ def local_to_utc(local_wall_clock: Column, zone: Column | str) -> Column:
     return F.convert_timezone(zone_col, F.lit("UTC"), local_wall_clock)
 
 
+# Wall-clock origin for hour arithmetic, early enough for any recorded time.
+_HOUR_ORIGIN = "1900-01-01 00:00:00"
+
+
 def hour_bucket(wall_clock: Column) -> Column:
-    """The wall clock truncated to its hour, built from fields (no time zone involved)."""
-    return F.make_timestamp_ntz(
-        F.year(wall_clock), F.month(wall_clock), F.dayofmonth(wall_clock),
-        F.hour(wall_clock), F.lit(0), F.lit(0),
-    )
+    """The wall clock truncated to its hour (``timestamp_ntz``, no time zone involved).
+
+    Whole hours since a fixed origin, added back to the origin: the input is
+    referenced once, so when it is itself a parsed expression the planner
+    evaluates that parse once per row rather than once per date field.
+    """
+    origin = F.lit(_HOUR_ORIGIN).cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", origin, wall_clock), origin)
 
 
 def at_fixed_offset(wall_clock: Column, offset: str = "-05:00") -> Column:

@@ -6,14 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Shapes of decimal and whole-number text. Casting is attempted only on text of
+# that shape: a failed cast costs a thrown exception per value, and feeds where
+# most values are placeholders (``-``, ``N/A``) would pay it on most rows.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+WHOLE_TEXT = r"^\s*[+-]?\d+\s*$"
+
+
 def number(text: Column) -> Column:
     """The double that trimmed text spells, else NULL (``-``, ``N/A``, ``Calm``)."""
-    return F.trim(text).try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
 
 
 def whole_number(text: Column) -> Column:
     """The integer that text spells, else NULL (``Unknown``, ``s``, ``1.5``)."""
-    return F.trim(text).try_cast("int")
+    return F.when(text.rlike(WHOLE_TEXT), F.trim(text).try_cast("int"))
 
 
 def leading_number(text: Column) -> Column:

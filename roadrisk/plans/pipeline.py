@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.operators.collisions import normalize_collisions
 from roadrisk.operators.enrich import join_weather_by_hour
 from roadrisk.operators.weather import first_observation_per_hour, normalize_weather
-from roadrisk.sources import read_table
+from roadrisk.sources import read_table, spread_input
 
 #: Columns of the joined facts, in order.
 FACT_COLUMNS = (
@@ -31,12 +31,12 @@ HOURLY_COLUMNS = (
 
 def normalized_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed collision records, one per delivered row."""
-    return normalize_collisions(read_table(spark, data_dir, "collisions"))
+    return normalize_collisions(spread_input(read_table(spark, data_dir, "collisions")))
 
 
 def flagged_weather(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:
     """Typed, flagged weather with UTC and station-local wall clocks."""
-    return normalize_weather(read_table(spark, data_dir, "observations"),
+    return normalize_weather(spread_input(read_table(spark, data_dir, "observations")),
                              read_table(spark, data_dir, "stations"), **thresholds)
 
 

@@ -6,10 +6,10 @@ from roadrisk.sources.files import (
 )
 from roadrisk.sources.pages import PAGE_CELLS, parse_observation_tables
 from roadrisk.sources.payloads import NO_DATA_TEXT, parse_daily_payloads
-from roadrisk.sources.tables import read_table, table_path
+from roadrisk.sources.tables import read_table, spread_input, table_path
 
 __all__ = [
     "NO_DATA_TEXT", "PAGE_CELLS", "parse_daily_payloads", "parse_observation_tables",
     "read_csv_gzip", "read_csv_inferred", "read_csv_positional", "read_csv_strings",
-    "read_json_lines", "read_table", "station_day_spine", "table_path",
+    "read_json_lines", "read_table", "spread_input", "station_day_spine", "table_path",
 ]
