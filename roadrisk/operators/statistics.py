@@ -23,6 +23,20 @@ from roadrisk.operators.segments import FLAGS, SEGMENTS, segment_predicates, wit
 MEASURES = ("collisions", "injury_collisions", "fatal_collisions", "persons_injured", "persons_killed")
 
 
+def zero_fill_months(monthly: DataFrame) -> DataFrame:
+    """Rows for months 1-12 of every year present in ``monthly`` (keyed by year, month).
+
+    Each year's (at most twelve) aggregated months are gathered into one map and
+    expanded over the full calendar, so no self-join re-evaluates the input;
+    absent months carry NULL measures.
+    """
+    values = [c for c in monthly.columns if c not in ("year", "month")]
+    per_year = monthly.groupBy("year").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(*values)))).alias("_by_month"))
+    months = per_year.select("year", "_by_month", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    return months.select("year", "month", *[F.col("_by_month")[F.col("month")][c].alias(c) for c in values])
+
+
 def monthly_measures(facts: DataFrame, segments=SEGMENTS) -> DataFrame:
     """Zero-filled ``(year, month, segment)`` rows with the five measures.
 
@@ -41,10 +55,7 @@ def monthly_measures(facts: DataFrame, segments=SEGMENTS) -> DataFrame:
             F.sum(F.when(p, pi).otherwise(F.lit(0))).cast("long").alias(f"{name}__persons_injured"),
             F.sum(F.when(p, pk).otherwise(F.lit(0))).cast("long").alias(f"{name}__persons_killed"),
         ]
-    wide = facts.groupBy("year", "month").agg(*aggs)
-    spine = (wide.select("year").distinct()
-             .select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    filled = spine.join(wide, ["year", "month"], "left")
+    filled = zero_fill_months(facts.groupBy("year", "month").agg(*aggs))
     rows = F.array(*[
         F.struct(F.lit(name).alias("segment"),
                  *[F.coalesce(F.col(f"{name}__{m}"), F.lit(0)).cast("long").alias(m) for m in MEASURES])
@@ -174,9 +185,7 @@ def severity_by_casualty_rule(facts: DataFrame) -> DataFrame:
         F.count_if(inj).alias(cols[0]), F.count_if(inj_t).alias(cols[1]),
         F.count_if(fat).alias(cols[2]), F.count_if(fat_t).alias(cols[3]),
     )
-    spine = (wide.select("year").distinct()
-             .select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    return (spine.join(wide, ["year", "month"], "left")
+    return (zero_fill_months(wide)
             .select("year", "month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]))
 
 
