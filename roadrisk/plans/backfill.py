@@ -11,7 +11,8 @@ from roadrisk.operators.weather import FLAGGED_COLUMNS, add_flags, normalize_wea
 from roadrisk.plans.pipeline import flagged_weather
 from roadrisk.session import fresh_path
 from roadrisk.sinks import write_parquet
-from roadrisk.sources import parse_daily_payloads, parse_observation_tables, read_table
+from roadrisk.sources import parse_observation_tables, read_table
+from roadrisk.sources import payloads as stored_payloads
 
 BACKFILL_COLUMNS = ("station_id", "observed_utc", "observed_local", "freezing", "windy", "low_visibility",
                     "rain", "snow", "page_id")
@@ -28,7 +29,7 @@ def payload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, flagged reports from stored comma-form downloads, one per (station, UTC time):
     the line of the smallest page id, then line number."""
     pages = read_table(spark, data_dir, "weather_pages")
-    lines = (parse_daily_payloads(pages)
+    lines = (stored_payloads.parse_daily_payloads(pages)
              .join(pages.select("page_id", F.col("fetched_at").alias("loaded_at")), "page_id"))
     typed = normalize_weather(lines, read_table(spark, data_dir, "stations"), keep=("page_id", "line"))
     first = F.min(F.struct("page_id", "line", *[c for c in typed.columns if c not in ("page_id", "line")]))
@@ -92,8 +93,7 @@ def backfill_from_pages(spark: SparkSession, data_dir: str, table_path: str | No
 
 def parse_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored comma-form daily downloads split into one 14-field report line per row."""
-    from roadrisk.sources import parse_daily_payloads as split_payloads
-    return split_payloads(read_table(spark, data_dir, "weather_pages"))
+    return stored_payloads.parse_daily_payloads(read_table(spark, data_dir, "weather_pages"))
 
 
 def parse_observation_pages(spark: SparkSession, data_dir: str) -> DataFrame:

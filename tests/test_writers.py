@@ -41,3 +41,23 @@ def test_chronological_file_is_ordered_and_single(spark, odd_dir, tmp_path):
     assert len([p for p in (tmp_path / "ordered").iterdir() if p.name.endswith(".csv")]) == 1
     with pytest.raises(Exception):
         chronological_facts(spark, odd_dir, out_dir=out)
+
+
+def test_backfill_inserts_only_missing_reports_once(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from roadrisk.plans.backfill import backfill_from_pages, backfill_weather, payload_reports
+    from roadrisk.plans.pipeline import flagged_weather
+    table = str(tmp_path / "weather")
+    inserted = backfill_weather(spark, data_dir, table_path=table)
+    keys = ["station_id", "observed_utc"]
+    assert inserted.join(flagged_weather(spark, data_dir), keys, "left_semi").count() == 0
+    expected = payload_reports(spark, data_dir).join(flagged_weather(spark, data_dir), keys, "left_anti")
+    assert sorted(map(tuple, inserted.select(*keys, "page_id").collect())) == \
+        sorted(map(tuple, expected.select(*keys, "page_id").collect()))
+    assert inserted.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+    assert backfill_weather(spark, data_dir, table_path=table).count() == 0
+    before = spark.read.parquet(table).count()
+    backfill_from_pages(spark, data_dir, table_path=table)
+    assert backfill_from_pages(spark, data_dir, table_path=table).count() == 0
+    assert spark.read.parquet(table).count() >= before
