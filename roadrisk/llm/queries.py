@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import mixing, packing, token_files
+from roadrisk.llm import mixing, ngram_join, packing, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -28,6 +28,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose word 5-grams overlap by four fifths or more."""
+    return ngram_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
