@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import mixing, ngram_join, packing, token_files
+from roadrisk.llm import mixing, ngram_join, packing, repeats, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -51,3 +51,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_path(spark, "token_files")
     manifest = token_files.write_token_files(_table(spark, data_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), 1)
     return token_files.read_token_files(spark, folder, manifest)
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that earlier documents have."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("removed")

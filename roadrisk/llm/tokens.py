@@ -14,8 +14,8 @@ import re
 from array import array
 from collections.abc import Sequence
 
-#: Pieces kept by a worker process; at some 150 bytes each, about 150 MB.
-CACHE_SIZE = 1_000_000
+#: Pieces kept by a worker process; at some 150 bytes each, about 200 MB.
+CACHE_SIZE = 1_500_000
 
 # Between two other characters, a single space or line break is a safe cut
 # even for byte-level vocabularies, where a piece carries its space.
@@ -47,9 +47,11 @@ class PieceEncoder:
         of it, one that starts with a line break for itself, any other for a space and itself."""
         if not self.keeps_space:
             return text.replace("\n", " ").split(" ")
-        if "\0" in text or " ".join(text.split()) != text.replace("\n", " "):
+        spaced = text.replace("\n", " \n")
+        if ("  " in spaced or "\n " in spaced or text[0] in " \n" or text[-1] in " \n"
+                or not text.replace("\n", "").isprintable()):  # other white space, or none that is safe to cut at
             return ["\0" + p for p in _CUT.split(text)]
-        keys = text.replace("\n", " \n").split(" ")
+        keys = spaced.split(" ")
         keys[0] = "\0" + keys[0]
         return keys
 
@@ -63,13 +65,15 @@ class PieceEncoder:
         found = []
         for text in texts:
             keys = self._keys(text) if text else []
-            missing = list(set(keys).difference(self.cache))
-            if missing:
+            ids = list(map(self.cache.get, keys))
+            if None in ids:
+                missing = list({k for k, known in zip(keys, ids) if known is None})
                 if len(self.cache) + len(missing) > self.cache_size:
                     self.cache.clear()
                     missing = list(set(keys))
                 self.cache.update(zip(missing, self._ids([self._piece(k) for k in missing])))
-            found.append(b"".join(map(self.cache.__getitem__, keys)))
+                ids = map(self.cache.__getitem__, keys)
+            found.append(b"".join(ids))
         return found
 
 
