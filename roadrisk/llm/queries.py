@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import mixing, ngram_join, packing, repeats, token_files
+from roadrisk.llm import mixing, ngram_join, packing, quality, repeats, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -56,3 +56,16 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that earlier documents have."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("removed")
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """The fifth of all documents whose labels are kept for testing."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels that aren't held out."""
+    labels = _table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    scored = quality.score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
