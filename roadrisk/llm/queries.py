@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import mixing, ngram_join, packing, quality, repeats, token_files
+from roadrisk.llm import fingerprints, mixing, ngram_join, packing, quality, repeats, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -69,3 +69,11 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced text, and how alike they are."""
+    found = fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+    own = {c: fingerprints.as_text(fingerprints.hashes(F.col(c))) for c in ("kept", "edited_kept")}
+    return found.select("doc_id", "n_chars", "edited_sha256", own["kept"].alias("fingerprint"),
+                        own["edited_kept"].alias("edited_fingerprint"), "near_edited", "near_next")
