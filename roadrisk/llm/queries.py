@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import fingerprints, mixing, ngram_join, packing, quality, repeats, token_files
+from roadrisk.llm import fingerprints, mixing, ngram_join, packing, privacy, quality, repeats, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -77,3 +77,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     own = {c: fingerprints.as_text(fingerprints.hashes(F.col(c))) for c in ("kept", "edited_kept")}
     return found.select("doc_id", "n_chars", "edited_sha256", own["kept"].alias("fingerprint"),
                         own["edited_kept"].alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def private_text_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with made-up data in place of personal data."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return privacy.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "surrogates"))
