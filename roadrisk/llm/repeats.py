@@ -25,8 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.automaton import SuffixAutomaton
@@ -94,34 +94,43 @@ def kept_digest(part: Words, own: slice, keep: np.ndarray | None = None) -> str:
     return hashlib.sha256(b" ".join([part.data[a:b] for a, b in zip(starts.tolist(), ends.tolist())])).hexdigest()
 
 
-def suspects(docs: DataFrame, threshold: int) -> DataFrame:
-    """One row per document; those that may repeat others keep their text and the hashes of such windows."""
-    table = docs.sparkSession.sparkContext.broadcast(anchor_table(docs, threshold))
+def suspects(docs: DataFrame, table, threshold: int, windows: bool) -> DataFrame:
+    """Documents, or those of their windows that others may have.
+
+    Documents: row (a hash that names the row), doc_id, n_words and either the
+    digest of the words or, where others may have some of them, the text.
+    Windows: row, doc_id, start and window, the hash of its words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, row = table.value, TaskContext.get().partitionId() << 40
+        bits = table.value
         for batch in batches:
-            known = batch["doc_id"].is_valid().to_pylist()
+            ids = batch["doc_id"].to_pylist()
             for part in words(batch["text"]):
                 rows = []
                 for i, own in part:
                     hashes = part.hashes[own]
+                    row = int(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes(), hash(ids[i]) % 2**64)).astype(np.int64))
                     place = window_anchors(hashes, threshold) & np.uint64((1 << TABLE_BITS) - 1)
                     starts = np.flatnonzero(bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1)
-                    may = known[i] and len(starts) > 0
-                    rows.append((row, len(hashes), None if may else kept_digest(part, own),
-                                 starts.astype(np.int32) if may else [],
-                                 grams(hashes, threshold)[starts].view(np.int64) if may else [], may))
-                    row += 1
-                numbers, sizes, digests, starts, windows, may = zip(*rows)
-                texts = batch["text"].slice(part.rows.start, len(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(numbers, pa.int64()), batch["doc_id"].slice(part.rows.start, len(rows)), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.string()), pa.array(starts, pa.list_(pa.int32())), pa.array(windows, pa.list_(pa.int64())),
-                     pa.array([t if m else None for t, m in zip(texts.to_pylist(), may)], pa.string())],
-                    names=["row", "doc_id", "n_words", "digest", "starts", "windows", "text"])
+                    may = ids[i] is not None and len(starts) > 0
+                    if not windows:
+                        rows.append((row, ids[i], len(hashes), None if may else kept_digest(part, own), batch["text"][i].as_py() if may else None))
+                    elif may:
+                        rows.append((np.full(len(starts), row), np.full(len(starts), ids[i]), starts, grams(hashes, threshold)[starts].view(np.int64)))
+                if not rows:
+                    continue
+                if windows:
+                    row, doc_id, start, window = map(np.concatenate, zip(*rows))
+                    yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(doc_id), pa.array(start.astype(np.int32)), pa.array(window)],
+                                                     names=["row", "doc_id", "start", "window"])
+                else:
+                    kinds = pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                     names=["row", "doc_id", "n_words", "digest", "text"])
 
-    return docs.mapInArrow(run, "row long, doc_id long, n_words long, digest string, starts array<int>, windows array<long>, text string")
+    return docs.mapInArrow(run, "row long, doc_id long, start int, window long" if windows else
+                           "row long, doc_id long, n_words long, digest string, text string")
 
 
 def _runs(starts: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -140,18 +149,17 @@ def passages(found: DataFrame, threshold: int) -> DataFrame:
             rows = []
             for part in words(batch["text"]):
                 for i, own in part:
-                    hashes = part.hashes[own].view(np.int64)
-                    hits = sorted((h["start"], h["owner"]) for h in batch["hits"][i].as_py())
+                    hits = sorted({(h["start"], h["owner"]) for h in batch["hits"][i].as_py()})
                     starts, owners = np.array(hits, np.int64).T
                     for a, b, owner in _runs(starts, owners):
-                        rows.append((owner, batch["row"][i].as_py(), batch["doc_id"][i].as_py() != owner, a,
-                                     hashes[a:b + threshold]))
+                        text = part.data[part.starts[own][a]:part.ends[own][b + threshold - 1]]
+                        rows.append((owner, batch["row"][i].as_py(), batch["doc_id"][i].as_py() != owner, a, bytes(text).decode()))
             columns = zip(*rows) if rows else [[]] * 5
-            kinds = pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64())
+            kinds = pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.string()
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["owner", "row", "later", "start", "words"])
+                                             names=["owner", "row", "later", "start", "text"])
 
-    return found.select("row", "doc_id", "text", "hits").mapInArrow(run, "owner long, row long, later boolean, start long, words array<long>")
+    return found.select("row", "doc_id", "text", "hits").mapInArrow(run, "owner long, row long, later boolean, start long, text string")
 
 
 def matched_spans(parts: DataFrame, threshold: int) -> DataFrame:
@@ -161,8 +169,9 @@ def matched_spans(parts: DataFrame, threshold: int) -> DataFrame:
         group, references, automaton = None, [], None
         for batch in batches:
             spans = []
-            for owner, part, later, row, start, tokens in zip(*(batch[c].to_pylist() for c in (
-                    "owner", "part", "later", "row", "start", "words"))):
+            tokens = (part.hashes[own].tolist() for part in words(batch["text"]) for _, own in part)
+            for (owner, part, later, row, start), tokens in zip(zip(*(batch[c].to_pylist() for c in (
+                    "owner", "part", "later", "row", "start"))), tokens):
                 if (owner, part) != group:
                     group, references, automaton = (owner, part), [], None
                 if not later:
@@ -200,12 +209,12 @@ def remove_repeats(docs: DataFrame, threshold: int = 50) -> DataFrame:
     others to; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = written(suspects(docs, threshold), "suspects")
-    own = written(rows.where("text is not null").select("row", "doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-                  .select("row", "doc_id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")), "windows")
-    owners = (own.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner != last").drop("last"))
-    hits = own.join(owners, "window").groupBy("row").agg(F.collect_list(F.struct("start", "owner")).alias("hits"))
+    table = docs.sparkSession.sparkContext.broadcast(anchor_table(docs, threshold))
+    rows = written(suspects(docs, table, threshold, windows=False), "suspects")
+    same = Window.partitionBy("window")
+    hits = (suspects(docs, table, threshold, windows=True)
+            .withColumns({"owner": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("owner != last")
+            .groupBy("row").agg(F.collect_list(F.struct("start", "owner")).alias("hits")))
     parts = written(passages(rows.join(hits, "row"), threshold), "passages")
     copies = parts.where("later").groupBy("owner").agg(F.ceil(F.count("*") / STREAMED).alias("parts"))
     shared = parts.join(copies, "owner").withColumn("part", F.explode(F.when(
