@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import fingerprints, mixing, ngram_join, packing, privacy, quality, repeats, token_files
+from roadrisk.llm import fingerprints, mixing, neighbours, ngram_join, packing, privacy, quality, repeats, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -83,3 +83,8 @@ def private_text_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with made-up data in place of personal data."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return privacy.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
