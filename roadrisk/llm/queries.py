@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import fingerprints, mixing, neighbours, ngram_join, packing, privacy, quality, repeats, token_files
+from roadrisk.llm import fingerprints, licences, mixing, neighbours, ngram_join, packing, privacy, quality, repeats, token_files
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -88,3 +88,14 @@ def private_text_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def licence_finds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document, with a score for how complete the best notice is."""
+    found = licences.scan_licences(_table(spark, data_dir, "documents"))
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in columns]))), ",")
+    # A phrase alone is a mention; a whole notice is certain.
+    score = F.greatest(F.when(F.size("phrases") > 0, 0.5).otherwise(0.0), F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.first").alias("first_word"), F.array_max("phrases.first").alias("last_word"),
+                        labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"), score.alias("score"))
