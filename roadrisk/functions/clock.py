@@ -19,7 +19,8 @@ def _field(text: Column, pattern: str, group: int) -> Column:
 
 
 def _int(text: Column) -> Column:
-    return text.try_cast("int")
+    """A field of digits alone as a number; NULL for anything else, signs included."""
+    return F.when((F.length(text) > 0) & (F.translate(text, "0123456789", "") == ""), text.try_cast("int"))
 
 
 def parse_date_parts(text: Column) -> tuple[Column, Column, Column]:
@@ -32,7 +33,7 @@ def parse_date_parts(text: Column) -> tuple[Column, Column, Column]:
     d = F.trim(text)
     us = F.split(d, "/", -1)
     iso = F.split(F.substring_index(d, "T", 1), "-", -1)
-    is_us = F.size(us) == 3
+    is_us = (F.size(us) == 3) & (F.length(F.get(us, 2)) == 4)
     is_iso = (F.size(iso) == 3) & (F.length(F.get(iso, 0)) == 4)
     year = F.when(is_us, _int(F.get(us, 2))).when(is_iso, _int(F.get(iso, 0)))
     month = F.when(is_us, _int(F.get(us, 0))).when(is_iso, _int(F.get(iso, 1)))
@@ -64,7 +65,7 @@ def parse_utc_text(text: Column) -> Column:
     layout_ok = ((F.length(t) == 19) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
                  & (F.substring(t, 11, 1) == " ") & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":"))
     parts = [_int(F.substring(t, pos, n)) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(layout_ok, F.try_make_timestamp_ntz(*parts))
+    return F.when(layout_ok & (parts[5] < 60), F.try_make_timestamp_ntz(*parts))
 
 
 def clock_12h_to_time(day: Column, text: Column) -> Column:
@@ -88,19 +89,15 @@ def local_to_utc(local_wall_clock: Column, zone: Column | str) -> Column:
     return F.convert_timezone(zone_col, F.lit("UTC"), local_wall_clock)
 
 
-# Wall-clock origin for hour arithmetic, early enough for any recorded time.
-_HOUR_ORIGIN = "1900-01-01 00:00:00"
-
-
 def hour_bucket(wall_clock: Column) -> Column:
     """The wall clock truncated to its hour (``timestamp_ntz``, no time zone involved).
 
-    Whole hours since a fixed origin, added back to the origin: the input is
-    referenced once, so when it is itself a parsed expression the planner
-    evaluates that parse once per row rather than once per date field.
+    Built from the clock's fields. The input is passed on as a lambda's argument,
+    so that an input which is itself a parsed expression is parsed once per row.
     """
-    origin = F.lit(_HOUR_ORIGIN).cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", origin, wall_clock), origin)
+    truncated = F.transform(F.array(wall_clock), lambda t: F.try_make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)))
+    return F.get(truncated, 0)
 
 
 def at_fixed_offset(wall_clock: Column, offset: str = "-05:00") -> Column:

@@ -33,25 +33,14 @@ def join_weather_by_hour(collisions: DataFrame, hourly: DataFrame, keys=("statio
     return with_local_hour(collisions).join(weather, [*keys, "local_hour"], "inner")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a small
-    reference table and safe for a large one.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def join_link_readings(readings: DataFrame, links: DataFrame,
-                       link_fields=("owner", "borough", "link_name"), max_broadcast_rows: int = 200_000) -> DataFrame:
+                       link_fields=("owner", "borough", "link_name")) -> DataFrame:
     """Readings with their link's details; readings of unknown links are dropped.
 
-    Link ids are unique, so no reading is duplicated. The link table is a fixed
-    reference table and is broadcast once its row count is checked; readings,
-    which are skewed over links, then need no shuffle at all.
+    Link ids are unique, so no reading is duplicated. The planner broadcasts the
+    link table while its size allows that.
     """
-    side = links.select("link_id", *link_fields)
-    return readings.join(broadcast_if_small(side, max_broadcast_rows), "link_id", "inner")
+    return readings.join(links.select("link_id", *link_fields), "link_id", "inner")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

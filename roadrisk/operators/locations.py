@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import percent_of
-from roadrisk.operators.segments import FLAGS, SEGMENTS, is_geocoded, segment_predicates, with_segments
+from roadrisk.operators.segments import FLAGS, SEGMENTS, is_geocoded, segment_predicates
 
 PLACE = ("location", "latitude", "longitude")
 
@@ -21,27 +21,23 @@ def geocoded(facts: DataFrame) -> DataFrame:
     return facts.where(is_geocoded())
 
 
-def location_hotspots(facts: DataFrame, segments=SEGMENTS) -> DataFrame:
-    """Geocoded collisions per segment and place (segments overlap)."""
-    return (with_segments(geocoded(facts).select(*PLACE, *FLAGS), segment_predicates(segments))
-            .groupBy("segment", *PLACE).agg(F.count(F.lit(1)).alias("collisions")))
+def place_counts(facts: DataFrame, segments=SEGMENTS) -> DataFrame:
+    """One row per geocoded place with its rows in each segment; all map layers follow from it."""
+    return geocoded(facts).groupBy(*PLACE).agg(*[F.count_if(p).alias(s) for s, p in segment_predicates(segments).items()])
 
 
-def location_flag_counts(facts: DataFrame, place=PLACE, flags=FLAGS) -> DataFrame:
-    """Per place: total rows and the number of rows with each flag (zeros kept)."""
-    return facts.groupBy(*place).agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col(f)).alias(f"{f}_count") for f in flags],
-    )
+def location_hotspots(counts: DataFrame, segments=SEGMENTS) -> DataFrame:
+    """Collisions per segment and place (segments overlap), from :func:`place_counts`."""
+    rows = F.array(*[F.struct(F.lit(s).alias("segment"), F.col(s).alias("collisions")) for s in segments])
+    return counts.select(*PLACE, F.inline(rows)).where("collisions > 0").select("segment", *PLACE, "collisions")
 
 
-def location_weather_profile(facts: DataFrame) -> DataFrame:
-    """Per geocoded place: total, and count and unrounded percent for each flag."""
-    counts = location_flag_counts(geocoded(facts))
+def location_weather_profile(counts: DataFrame) -> DataFrame:
+    """Per place: total, and count and unrounded percent for each flag, from :func:`place_counts`."""
     cols = []
     for f in FLAGS:
-        cols += [F.col(f"{f}_count"), percent_of(F.col(f"{f}_count"), F.col("total")).alias(f"{f}_pct")]
-    return counts.select(*PLACE, "total", *cols)
+        cols += [F.col(f).alias(f"{f}_count"), percent_of(F.col(f), F.col("overall")).alias(f"{f}_pct")]
+    return counts.select(*PLACE, F.col("overall").alias("total"), *cols)
 
 
 def location_condition_shares(profile: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished; Spark marks that with a file."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write a new table beside ``path`` and give it that name once it is complete.
+
+    So a table that exists is whole, however its writer was stopped. A folder
+    that an interrupted writer left there without any data is filled instead.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df.write.mode("append").parquet(path)
+        return
+    draft = f"{path.rstrip('/')}-{uuid.uuid4().hex}"
+    df.write.parquet(draft)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"can't rename {draft} to {path}")
+
+
+def swap_partitions(spark: SparkSession, staging_path: str, table_path: str, partition_col: str, merged) -> None:
+    """Replace partitions of a table by those of the DataFrame that ``merged()`` builds.
+
+    They are staged first. A merge that was stopped while it replaced partitions
+    has a complete staging folder, and running it again finishes from there
+    instead of merging with what is left of the table.
+    """
+    if not is_complete(spark, staging_path):
+        merged().write.mode("overwrite").parquet(staging_path)
+    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table_path))
+
+
 def insert_missing(spark: SparkSession, table_path: str, candidates: DataFrame, keys, staging_path: str,
                    table_columns) -> DataFrame:
     """Append the rows of ``candidates`` whose ``keys`` are absent from the table.
@@ -42,47 +80,39 @@ VERSION_FIELDS = ("occurred_at", "station_id", "persons_injured", "motorists_inj
 
 
 def upsert_latest_versions(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str,
-                           fields=VERSION_FIELDS, block_size: int = 1_000_000) -> None:
+                           batch_id: str = "", fields=VERSION_FIELDS, block_size: int = 1_000_000) -> None:
     """Merge delivered collision rows into a table keyed by ``collision_id``.
 
     The table keeps, per key, the fields of the latest delivery (greatest
-    ``loaded_at``), the list of deliveries with their copy counts, and
-    ``versions``, the total of copies. A delivery seen again keeps its copy
-    count (maximum, not sum), so re-merging the same input changes nothing, and
-    batches may arrive in any order. The table is partitioned by blocks of
-    ``block_size`` consecutive keys; a batch rewrites only the blocks it
-    touches, which for a feed of mostly new keys are the newest blocks.
+    ``loaded_at``), and how many rows each batch brought, whose sum is
+    ``versions``. ``batch_id`` names the batch: merging it again replaces its
+    count, other batches add theirs, and batches may arrive in any order. The
+    table is partitioned by blocks of ``block_size`` consecutive keys; a batch
+    rewrites only the blocks it touches, for a feed of mostly new keys the newest.
     """
-    struct_fields = F.struct(*[F.col(c) for c in fields])
+    latest = F.struct(*[F.col(c) for c in fields])
     new = (batch.withColumn("id_block", floor_div(F.col("collision_id"), F.lit(block_size)))
-           .groupBy("collision_id", "id_block", "loaded_at")
-           .agg(F.count(F.lit(1)).alias("copies"), F.max(struct_fields).alias("fields")))
-    deliveries = new
-    if path_exists(spark, table_path):
-        # The list of touched blocks is bounded by the key range / block size.
-        touched = [r[0] for r in new.select("id_block").distinct().collect()]
-        old = spark.read.parquet(table_path).where(F.col("id_block").isin(touched))
-        latest = F.struct(*[F.col(c) for c in fields])
-        old_deliveries = (old.select("collision_id", "id_block", latest.alias("_latest"),
-                                     F.col("loaded_at").alias("_latest_at"), F.explode("deliveries").alias("d"))
-                          .select("collision_id", "id_block", F.col("d.loaded_at").alias("loaded_at"),
-                                  F.col("d.copies").alias("copies"),
-                                  F.when(F.col("d.loaded_at") == F.col("_latest_at"), F.col("_latest")).alias("fields")))
-        deliveries = old_deliveries.unionByName(new)
-    merged = (
-        deliveries.repartition("collision_id")
-        .groupBy("collision_id", "id_block", "loaded_at")
-        .agg(F.max("copies").alias("copies"), F.max("fields").alias("fields"))
-        .groupBy("collision_id", "id_block")
-        .agg(F.max_by("fields", "loaded_at").alias("_f"), F.max("loaded_at").alias("loaded_at"),
-             F.sum("copies").cast("long").alias("versions"),
-             F.sort_array(F.collect_list(F.struct("loaded_at", "copies"))).alias("deliveries"))
-        .select("collision_id", *[F.col(f"_f.{c}").alias(c) for c in fields], "loaded_at", "versions",
-                "deliveries", "id_block")
-    )
-    merged.write.mode("errorifexists").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_block").parquet(table_path))
+           .groupBy("collision_id", "id_block")
+           .agg(F.max(F.struct("loaded_at", latest.alias("fields"))).alias("latest"), F.count(F.lit(1)).alias("rows"))
+           .select("collision_id", "id_block", "latest", F.lit(batch_id).alias("batch_id"), "rows"))
+
+    def merged() -> DataFrame:
+        rows = new
+        if path_exists(spark, table_path):
+            blocks = new.select("id_block").distinct()
+            old = spark.read.parquet(table_path).join(blocks, "id_block", "left_semi")
+            rows = old.select("collision_id", "id_block", F.struct("loaded_at", latest.alias("fields")).alias("latest"),
+                              F.explode("batches").alias("batch_id", "rows")).unionByName(new)
+        per_batch = rows.groupBy("collision_id", "id_block", "batch_id").agg(
+            F.max("latest").alias("latest"), F.max("rows").alias("rows"))
+        return (per_batch.groupBy("collision_id", "id_block")
+                .agg(F.max("latest").alias("latest"), F.sum("rows").cast("long").alias("versions"),
+                     F.map_from_entries(F.collect_list(F.struct("batch_id", "rows"))).alias("batches"))
+                .select("collision_id", *[F.col(f"latest.fields.{c}").alias(c) for c in fields],
+                        F.col("latest.loaded_at").alias("loaded_at"), "versions", "batches", "id_block")
+                .repartitionByRange("id_block", "collision_id"))
+
+    swap_partitions(spark, staging_path, table_path, "id_block", merged)
 
 
 def read_latest_versions(spark: SparkSession, table_path: str, fields=VERSION_FIELDS) -> DataFrame:

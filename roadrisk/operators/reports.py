@@ -44,7 +44,6 @@ def _series(items: str, value: str, keep: str | None = None):
 def build_year_reports(measures: DataFrame) -> DataFrame:
     """One row per year: ``year`` and a map from segment to its report struct."""
     is_overall = F.col("segment") == "overall"
-    year_overall = F.sum(F.when(is_overall, F.col("collisions"))).over(Window.partitionBy("year", "month"))
     year_n = F.sum(F.when(is_overall, F.col("collisions"))).over(Window.partitionBy("year"))
     label = month_name(F.col("month"))
     monthly = measures.select(
@@ -56,7 +55,7 @@ def build_year_reports(measures: DataFrame) -> DataFrame:
             series_item(label, percent_2dp(F.col("injury_collisions"), F.col("collisions"))).alias("inj_rate"),
             series_item(label, percent_2dp(F.col("fatal_collisions"), F.col("collisions"))).alias("fat_rate"),
             series_item(label, percent_2dp(F.col("collisions"), F.col("month_collisions"))).alias("share"),
-            series_item(label, percent_2dp(F.col("collisions"), year_overall)).alias("weight"),
+            series_item(label, percent_2dp(F.col("collisions"), year_n)).alias("weight"),
             series_item(label, floor_div(F.col("collisions"), days_in_month(F.col("year"), F.col("month"))))
             .alias("daily"),
             (F.col("collisions") > 0).alias("has_rows"),

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions import clock_12h_to_time, leading_number, local_to_utc
-from roadrisk.operators.merge import insert_missing, path_exists
+from roadrisk.operators.merge import insert_missing, is_complete, publish
 from roadrisk.operators.weather import FLAGGED_COLUMNS, add_flags, normalize_weather
 from roadrisk.plans.pipeline import flagged_weather
 from roadrisk.session import fresh_path
-from roadrisk.sinks import write_parquet
 from roadrisk.sources import parse_observation_tables, read_table
 from roadrisk.sources import payloads as stored_payloads
 
@@ -20,8 +19,8 @@ BACKFILL_COLUMNS = ("station_id", "observed_utc", "observed_local", "freezing",
 
 def _weather_table(spark: SparkSession, data_dir: str, table_path: str | None) -> str:
     table = table_path or fresh_path(spark, "weather")
-    if not path_exists(spark, table):
-        write_parquet(flagged_weather(spark, data_dir), table)
+    if not is_complete(spark, table):
+        publish(flagged_weather(spark, data_dir), table)
     return table
 
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadrisk.functions import series_label, series_value, month_number, year_month_text
 from roadrisk.operators import locations as L
@@ -16,10 +15,6 @@ from roadrisk.session import fresh_path
 from roadrisk.sinks import read_back, write_by_year, write_csv, write_layers, write_single_csv
 
 
-def _with_partition(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([*schema.fields, *[T.StructField(n, t, True) for n, t in extra]])
-
-
 def export_facts_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the joined facts (all columns) as one header CSV dataset per year present.
 
@@ -70,23 +65,48 @@ def month_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Returns one row per written slice with its row count.
     """
     out = out_dir or fresh_path(spark, "month_slices")
-    facts = joined_facts(spark, data_dir)
+    staged = fresh_path(spark, "facts")
+    # Months are brought together before rows are multiplied, so that a slice is a few files, not one per task.
+    joined_facts(spark, data_dir).withColumn("year_month", year_month_text(F.col("year"), F.col("month"))) \
+        .hint("rebalance", "year_month").write.parquet(staged)
     preds = {("all" if k == "overall" else k): v for k, v in segment_predicates(SEGMENTS).items()}
     scopes = F.array_compact(F.array(F.lit("all"), F.when(is_geocoded(), F.lit("geocoded"))))
-    sliced = (with_segments(facts.withColumn("year_month", year_month_text(F.col("year"), F.col("month"))), preds)
-              .select("*", F.explode(scopes).alias("scope")))
+    sliced = with_segments(spark.read.parquet(staged), preds).select("*", F.explode(scopes).alias("scope"))
     write_csv(sliced, out, partition_by=("year_month", "segment", "scope"))
-    schema = _with_partition(T.StructType([f for f in sliced.schema.fields
-                                           if f.name not in ("year_month", "segment", "scope")]),
-                             ("year_month", T.StringType()), ("segment", T.StringType()), ("scope", T.StringType()))
-    return (read_back(spark, out, schema).groupBy("year_month", "segment", "scope")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return sliced.groupBy("year_month", "segment", "scope").agg(F.count(F.lit(1)).alias("rows"))
 
 
 HOTSPOT_LAYERS = tuple(f"hotspots_{s}" for s in SEGMENTS)
 SHARE_LAYERS = tuple(f"shares_{f}" for f in FLAGS)
 
 
+def _by_place() -> list[Column]:
+    return [F.asc_nulls_last(c) for c in L.PLACE]
+
+
+def stage_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per place, stored once for all layers that are written from them."""
+    path = fresh_path(spark, "places")
+    L.place_counts(joined_facts(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_hotspot_layers(counts: DataFrame, path: str) -> DataFrame:
+    """Write one layer per segment, busiest places first; returns the rows written."""
+    hot = L.location_hotspots(counts)
+    write_layers(hot.withColumn("layer", F.concat(F.lit("hotspots_"), "segment")).drop("segment"), path, "layer",
+                 [F.desc("collisions"), *_by_place()], HOTSPOT_LAYERS)
+    return hot
+
+
+def write_share_layers(counts: DataFrame, path: str) -> DataFrame:
+    """Write one layer per weather flag, largest share first; returns the rows written."""
+    shares = L.location_condition_shares(L.location_weather_profile(counts))
+    write_layers(shares.withColumn("layer", F.concat(F.lit("shares_"), "condition")).drop("condition"), path, "layer",
+                 [F.desc("percent"), F.desc("total"), *_by_place()], SHARE_LAYERS)
+    return shares
+
+
 def map_layers_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the map inputs: 7 hotspot layers, 5 condition-share layers and the place profile.
 
@@ -94,27 +114,14 @@ def map_layers_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     layers without rows are still written. Returns the rows of each layer.
     """
     out = out_dir or fresh_path(spark, "map_layers")
-    facts = joined_facts(spark, data_dir)
-    hot = L.location_hotspots(facts).select(F.concat(F.lit("hotspots_"), "segment").alias("layer"),
-                                            *L.PLACE, "collisions")
-    profile = L.location_weather_profile(facts)
-    shares = L.location_condition_shares(profile).select(F.concat(F.lit("shares_"), "condition").alias("layer"),
-                                                         *L.PLACE, "flagged", "total", "percent")
-    places = [F.asc_nulls_last(c) for c in L.PLACE]
-    write_layers(hot, f"{out}/hotspots", "layer", [F.desc("collisions"), *places], HOTSPOT_LAYERS)
-    write_layers(shares, f"{out}/shares", "layer", [F.desc("percent"), F.desc("total"), *places], SHARE_LAYERS)
-    write_csv(profile.orderBy(F.desc("total"), *places), f"{out}/profile")
-    counts = []
-    for name, df, layers in (("hotspots", hot, HOTSPOT_LAYERS), ("shares", shares, SHARE_LAYERS)):
-        schema = _with_partition(T.StructType([f for f in df.schema.fields if f.name != "layer"]),
-                                 ("layer", T.StringType()))
-        found = read_back(spark, f"{out}/{name}", schema).groupBy("layer").agg(F.count(F.lit(1)).alias("rows"))
-        expected = spark.createDataFrame([(layer,) for layer in layers], "layer string")
-        counts.append(expected.join(found, "layer", "left")
-                      .select("layer", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
-    counts.append(read_back(spark, f"{out}/profile", profile.schema)
-                  .agg(F.count(F.lit(1)).alias("rows")).select(F.lit("profile").alias("layer"), "rows"))
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    counts = stage_places(spark, data_dir)
+    hot = write_hotspot_layers(counts, f"{out}/hotspots").select(F.concat(F.lit("hotspots_"), "segment").alias("layer"))
+    shares = write_share_layers(counts, f"{out}/shares").select(F.concat(F.lit("shares_"), "condition").alias("layer"))
+    profile = L.location_weather_profile(counts)
+    write_csv(profile.orderBy(F.desc("total"), *_by_place()), f"{out}/profile")
+    layers = spark.createDataFrame([(layer,) for layer in (*HOTSPOT_LAYERS, *SHARE_LAYERS, "profile")], "layer string")
+    found = hot.unionByName(shares).unionByName(profile.select(F.lit("profile").alias("layer"))).groupBy("layer").agg(F.count("*").alias("rows"))
+    return layers.join(found, "layer", "left").select("layer", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
 def year_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

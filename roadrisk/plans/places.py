@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import locations as L
+from roadrisk.plans.exports import stage_places, write_hotspot_layers, write_share_layers
 from roadrisk.plans.pipeline import joined_facts, pipeline_sql
+from roadrisk.session import fresh_path
 
 
-def location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geocoded joined collisions per segment and exact place."""
-    return L.location_hotspots(joined_facts(spark, data_dir))
+def location_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write geocoded joined collisions per exact place as one map layer per segment, and return them."""
+    return write_hotspot_layers(stage_places(spark, data_dir), out_dir or fresh_path(spark, "hotspots"))
 
 
 def location_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: total and, per flag, count and unrounded percent."""
-    return L.location_weather_profile(joined_facts(spark, data_dir))
+    return L.location_weather_profile(L.place_counts(joined_facts(spark, data_dir)))
 
 
-def location_condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per flag and place where the flag occurred: flagged, total and percent."""
-    return L.location_condition_shares(location_weather_profile(spark, data_dir))
+def location_condition_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the share of each flag in a place's collisions as one map layer per flag, and return them."""
+    return write_share_layers(stage_places(spark, data_dir), out_dir or fresh_path(spark, "shares"))
 
 
 def share_band_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where a flag accounts for more than half, but not all, of the collisions."""
-    return L.filter_share_band(location_condition_shares(spark, data_dir), 50.0, 100.0)
+    return L.filter_share_band(L.location_condition_shares(location_weather_profile(spark, data_dir)), 50.0, 100.0)
 
 
 def lookup_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def station_day_manifest(spark: SparkSession, data_dir: str, start: str = STUDY_
 def missing_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest days without any observation, and whether a stored download exists for each."""
     days = station_day_manifest(spark, data_dir)
-    seen = flagged_weather(spark, data_dir).select("station_id", F.to_date("observed_local").alias("day"))
+    seen = flagged_weather(spark, data_dir).select("station_id", F.to_date("observed_local").alias("day")).distinct()
     pages = (read_table(spark, data_dir, "weather_pages")
              .select("station_id", F.col("page_date").alias("day")).distinct()
              .withColumn("has_page", F.lit(True)))

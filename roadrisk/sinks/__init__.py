@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text layouts of timestamps in written CSV: microseconds kept, so that a
-# round trip returns the exact values.
+# Written CSV returns the exact values when read with the same options:
+# timestamps keep their microseconds, texts their padding, quotes and line breaks.
+# Only an empty text comes back as NULL.
 CSV_OPTIONS = {
     "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -89,4 +93,4 @@ def write_nested_json(df: DataFrame, path: str, outer: str, inner: str, values)
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read a dataset this package wrote, with its schema (partition columns included)."""
     reader = spark.read.schema(schema)
-    return reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+    return reader.options(**CSV_OPTIONS, multiLine=True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)

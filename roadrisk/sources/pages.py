@@ -22,7 +22,8 @@ _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
 
 
 def _table_pattern(table_id: str) -> str:
-    return r"(?is)<table\b[^>]*\bid\s*=\s*[\"']?" + table_id + r"[\"']?[^>]*>(.*?)</table\s*>"
+    one_id = rf"(?:\"{table_id}\"|'{table_id}'|{table_id}(?=[\s>]))"
+    return rf"(?is)<table(?=\s)[^>]*\sid\s*=\s*{one_id}[^>]*>(.*?)</table\s*>"
 
 
 def _cell_text(cell):

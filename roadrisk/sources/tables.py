@@ -20,16 +20,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = RAW_TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(data_dir, name))
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer splits than slots.
-
-    Large inputs come as many files and row groups and are left untouched; a
-    small table stored as one row group would otherwise type and parse every
-    row in a single task. The round-robin exchange then costs a few megabytes.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

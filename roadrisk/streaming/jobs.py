@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadrisk.functions import hour_bucket, year_month_text
 from roadrisk.operators.collisions import normalize_collisions
 from roadrisk.operators.enrich import join_weather_by_hour
-from roadrisk.operators.merge import path_exists
+from roadrisk.operators.merge import path_exists, swap_partitions
 from roadrisk.operators.segments import SEGMENTS, segment_predicates, with_segments
 from roadrisk.operators.weather import HOURLY_FIELDS, normalize_weather
 from roadrisk.schemas import RAW_COLLISIONS, RAW_OBSERVATIONS
@@ -73,19 +73,19 @@ def upsert_partitions(spark: SparkSession, changed: DataFrame, table_path: str,
     """Replace the rows of ``changed`` keys in a table partitioned by ``partition_col``.
 
     Only partitions present in ``changed`` are read and rewritten (their list
-    is bounded by the partition count). The merged partitions are staged first,
-    then swapped in with a dynamic partition overwrite.
+    is bounded by the partition count). A micro-batch that is replayed after a stop
+    finishes from its own complete staging folder if it has one.
     """
-    changed.write.mode("overwrite").parquet(f"{staging_path}/changed")
-    changed = spark.read.parquet(f"{staging_path}/changed")
-    merged = changed
-    if path_exists(spark, table_path):
-        touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+    def merged() -> DataFrame:
+        changed.write.mode("overwrite").parquet(f"{staging_path}/changed")
+        fresh = spark.read.parquet(f"{staging_path}/changed")
+        if not path_exists(spark, table_path):
+            return fresh
+        touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
         old = spark.read.parquet(table_path).where(F.col(partition_col).isin(touched))
-        merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{staging_path}/merged")
-    (spark.read.parquet(f"{staging_path}/merged").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
+        return old.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
+
+    swap_partitions(spark, f"{staging_path}/merged", table_path, partition_col, merged)
 
 
 def _merge_batches(spark: SparkSession, table_path: str, staging_root: str, keys, partition_col: str):

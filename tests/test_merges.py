@@ -1,10 +1,14 @@
-"""Merges are idempotent and independent of batch order."""
+"""Merges are idempotent, independent of batch order, and finish after a stop."""
 
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
-from roadrisk.operators.merge import read_latest_versions, upsert_latest_versions
+from pyspark.sql import functions as F
+
+from roadrisk.operators.merge import publish, read_latest_versions, upsert_latest_versions
+from roadrisk.streaming.jobs import upsert_partitions
 
 ROWS = [
     (1, dt.datetime(2015, 7, 4, 9, 5), 7, 0, 0, "Unspecified", dt.datetime(2015, 7, 5)),
@@ -17,18 +21,55 @@ SCHEMA = ("collision_id long, occurred_at timestamp_ntz, station_id long, person
           "motorists_injured int, factor_1 string, loaded_at timestamp")
 
 
+def _merge(spark, table, name, rows, staging):
+    upsert_latest_versions(spark, table, spark.createDataFrame(rows, SCHEMA), str(staging), batch_id=name)
+
+
+def _rows(spark, table):
+    return sorted(tuple(r) for r in read_latest_versions(spark, table).collect())
+
+
 def _table(spark, tmp_path, name, batches):
     table = str(tmp_path / name)
-    for i, batch in enumerate(batches):
-        upsert_latest_versions(spark, table, spark.createDataFrame(batch, SCHEMA), str(tmp_path / f"{name}-s{i}"))
-    return sorted(tuple(r) for r in read_latest_versions(spark, table).collect())
+    for i, (batch_id, batch) in enumerate(batches):
+        _merge(spark, table, batch_id, batch, tmp_path / f"{name}-s{i}")
+    return _rows(spark, table)
 
 
-def test_batches_in_any_order_and_reruns_give_the_same_table(spark, tmp_path):
-    whole = _table(spark, tmp_path, "whole", [ROWS])
-    newest_first = _table(spark, tmp_path, "newest", [ROWS[1:3], ROWS[3:], ROWS[:1]])
-    rerun = _table(spark, tmp_path, "rerun", [ROWS, ROWS])
-    assert whole == newest_first == rerun
+def test_batches_in_any_split_and_order_and_reruns_give_the_same_table(spark, tmp_path):
+    whole = _table(spark, tmp_path, "whole", [("a", ROWS)])
+    copies_apart = _table(spark, tmp_path, "apart", [("a", ROWS[2:]), ("b", ROWS[1:2]), ("c", ROWS[:1])])
+    rerun = _table(spark, tmp_path, "rerun", [("a", ROWS), ("a", ROWS)])
+    assert whole == copies_apart == rerun
     by_key = {r[0]: r for r in whole}
     assert by_key[1][5] == "Driver Distraction" and by_key[1][-1] == 3
     assert by_key[2][-1] == 1 and by_key[3_000_001][-1] == 1
+
+
+def test_merge_stopped_while_it_replaced_partitions_finishes(spark, tmp_path):
+    table, staging = str(tmp_path / "table"), tmp_path / "second"
+    _merge(spark, table, "a", ROWS[:1] + ROWS[3:], tmp_path / "first")
+    _merge(spark, table, "b", ROWS[1:3], staging)
+    done = _rows(spark, table)
+    shutil.rmtree(tmp_path / "table" / "id_block=0")  # what a stop after the deletion leaves behind
+    _merge(spark, table, "b", ROWS[1:3], staging)
+    assert _rows(spark, table) == done
+
+
+def test_replayed_micro_batch_restores_a_lost_partition(spark, tmp_path):
+    table, staging = str(tmp_path / "counts"), str(tmp_path / "batch=1")
+    first = spark.createDataFrame([(2015, m, m) for m in range(1, 13)], "year int, month int, n long")
+    upsert_partitions(spark, first, table, ("year", "month"), "year", str(tmp_path / "batch=0"))
+    change = spark.createDataFrame([(2015, 3, 30)], "year int, month int, n long")
+    upsert_partitions(spark, change, table, ("year", "month"), "year", staging)
+    shutil.rmtree(tmp_path / "counts" / "year=2015")
+    upsert_partitions(spark, change, table, ("year", "month"), "year", staging)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).select("month", "n").collect()) == \
+        [(m, 30 if m == 3 else m) for m in range(1, 13)]
+
+
+def test_publish_fills_a_folder_that_a_stopped_writer_left(spark, tmp_path):
+    (tmp_path / "left" / "_temporary").mkdir(parents=True)
+    for name in ("left", "new"):
+        publish(spark.range(5), str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).agg(F.sum("id")).first()[0] == 10
