@@ -7,14 +7,15 @@ grams come first, so few documents meet. The join works in these steps:
 1. Count all grams in a table of fixed size (a gram may share its counter, which
    changes the order but never the result) and take each document's prefix.
 2. Put equal sets together and bring the others together on prefix grams.
-3. Stream each family of documents that meet past a few of its members. This
-   links most copies at the cost of a few comparisons each.
-4. Compare what is left exhaustively: pairs that share a prefix gram, pass the
+3. Compare families, documents that meet one another or the same others, in
+   blocks of bounded size. An index of a block's grams counts what its documents
+   share, and only links that connect them leave the task.
+4. Pair documents of different families that share a prefix gram, pass the
    length and positional filters, and aren't connected yet. Each pair is
    verified once.
 
-So a group of thousands of copies isn't expanded into all its pairs, and no
-link that would connect two groups is missed.
+So thousands of near copies are never expanded into pairs, and no link that
+would connect two groups is missed.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ from roadrisk.llm.words import FOLDED_BYTES, SPACED, grams, words
 COUNTER_BITS = 21
 _CHUNK = 1 << 16
 
-#: Members of a family that the others are compared with, and their grams in all.
-PIVOTS, PIVOT_GRAMS = 64, 4_000_000
-#: Larger families are split, each part with members of its own.
-FAMILY = 5_000
+#: Size of the table of document ids that a join of texts needs: 2**ID_BITS bits.
+ID_BITS = 23
+
+#: Most documents and grams of a block; larger families are cut into blocks, and those are compared in pairs.
+BLOCK_DOCS, BLOCK_GRAMS = 3_000, 3_000_000
 
 
 def shingles(text: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -96,18 +98,25 @@ def _chunks(parts) -> Iterator[pa.RecordBatch]:
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of grams, a hash of the whole set, and the set's rarest grams."""
+    """Each document's number of grams, a hash of the whole set, and the set's rarest grams.
+
+    A task lists the rarest grams of equal sets once.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(count_grams(docs, size).astype(np.uint32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = counts.value
+        table, seen = counts.value, set()
         for batch in batches:
             sizes, keys, rare = [], [], []
             for own in shingles(batch["text"], size):
-                order = np.argsort(table[own & np.uint64(len(table) - 1)], kind="stable")
                 sizes.append(len(own))
                 keys.append(set_key(own))
-                rare.append(own[order[:prefix_length(len(own), percent)]] if len(own) else own)
+                if keys[-1] in seen or not len(own):
+                    rare.append(own[:0])
+                    continue
+                seen.add(keys[-1])
+                order = np.argsort(table[own & np.uint64(len(table) - 1)], kind="stable")
+                rare.append(own[order[:prefix_length(len(own), percent)]])
             offsets = np.cumsum([0, *map(len, rare)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -138,30 +147,59 @@ class _Profile:
         return 100 * shared >= percent * (a + b - shared)
 
 
+def connecting_links(keys: list[int], sets: list[np.ndarray], sides: list[bool], percent: int) -> list[tuple[int, int]]:
+    """Enough links between similar sets to connect all that are similar.
+
+    Where sets are of two ``sides``, only those of different sides are compared.
+    """
+    n, sizes = len(keys), np.array([len(s) for s in sets])
+    _, gram, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(n), sizes)[np.argsort(gram, kind="stable")]
+    starts, side = np.cumsum(counts) - counts, np.array(sides)
+    group, links, at = np.arange(n), [], np.cumsum(sizes) - sizes
+    for i in range(n - 1):
+        own = gram[at[i]:at[i] + sizes[i]]
+        own = own[counts[own] > 1]
+        lengths = counts[own]
+        places = np.arange(lengths.sum()) + np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths)
+        shared = np.bincount(owner[places], minlength=n)
+        similar = 100 * shared >= percent * (sizes + sizes[i] - shared)
+        similar &= (np.arange(n) > i) & ((side != side[i]) if side.any() and not side.all() else True)
+        for other in np.flatnonzero(similar):
+            if group[other] != group[i]:
+                links.append((keys[i], keys[other]))
+                group[group == group[other]] = group[i]
+    return links
+
+
 def link_families(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links found by comparing the members of each family (key, family, part, text) with a few of them."""
+    """Links within families; ``members`` has family, key, n_shingles and text."""
+    parts = members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / (BLOCK_DOCS // 2)), F.ceil(F.sum("n_shingles") / (BLOCK_GRAMS // 2))).alias("parts"))
+    own = F.pmod("key", F.col("parts"))
+    blocks = (members.join(parts, "family").withColumn("part", F.when(F.col("parts") > 2, own).otherwise(0))
+              .withColumn("other", F.explode(F.when(F.col("parts") > 2, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+                                             .otherwise(F.array(F.lit(0).cast("long")))))
+              .select("family", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"),
+                      (F.col("part") > F.col("other")).alias("side"), "key", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, pivots, held = None, [], 0
+        block, held = None, ([], [], [])
         for batch in batches:
-            links = []
-            rows = zip(batch["key"].to_pylist(), zip(batch["family"].to_pylist(), batch["part"].to_pylist()),
+            rows = zip(zip(*(batch[c].to_pylist() for c in ("family", "a", "b"))), batch["key"].to_pylist(), batch["side"].to_pylist(),
                        shingles(batch["text"], size))
-            for key, own, found in rows:
-                if set_key(found) != key:  # another text under the same doc_id
-                    continue
-                if own != family:
-                    family, pivots, held = own, [], 0
-                one = _Profile(key, found)
-                near = [p.key for p in pivots if p.similar(one, percent)]
-                links += [(key, other) for other in near]
-                if not near and len(pivots) < PIVOTS and held + len(found) <= PIVOT_GRAMS:
-                    pivots.append(one)
-                    held += len(found)
-            yield _pairs(links)
+            for own, key, side, found in rows:
+                if own != block:
+                    if len(held[0]) > 1:
+                        yield _pairs(connecting_links(*held, percent))
+                    block, held = own, ([], [], [])
+                if set_key(found) == key:  # else another text under the same doc_id
+                    for column, value in zip(held, (key, found, side)):
+                        column.append(value)
+        if len(held[0]) > 1:
+            yield _pairs(connecting_links(*held, percent))
 
-    return (members.repartition("family", "part").sortWithinPartitions("family", "part", "key")
-            .mapInArrow(run, "a long, b long"))
+    return (blocks.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b").mapInArrow(run, "a long, b long"))
 
 
 def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -189,22 +227,24 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def unconnected_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that may be similar but lie in different groups.
+    """Pairs of sets that may be similar but lie in different families and groups.
 
-    ``shared`` has the prefix grams that several sets have: gram, key, n_shingles
-    and pos, the gram's place in the set's order. A gram whose sets all lie in
-    one group gives no pair. Otherwise only sets outside the gram's largest
-    group are paired with the rest.
+    ``shared`` has the prefix grams that several sets have: gram, key, n_shingles,
+    family and pos, the gram's place in the set's order. A gram whose sets all lie
+    in one group or family gives no pair. Otherwise only sets outside the gram's
+    largest group are paired with the rest.
     """
     labelled = shared.join(groups, F.col("key") == F.col("node"), "left") \
-        .select("gram", "key", "n_shingles", "pos", F.coalesce("component", "key").alias("label"))
-    largest = (labelled.groupBy("gram", "label").agg(F.count("*").alias("n"))
-               .groupBy("gram").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels"))
-               .where("labels > 1").select("gram", "largest"))
+        .select("gram", "key", "n_shingles", "pos", "family", F.coalesce("component", "key").alias("label"))
+    largest = (labelled.groupBy("gram", "label").agg(F.count("*").alias("n"), F.min("family").alias("first"), F.max("family").alias("last"))
+               .groupBy("gram").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels"),
+                                    F.min("first").alias("first"), F.max("last").alias("last"))
+               .where("labels > 1 and first != last").select("gram", "largest"))
     open_grams = written(labelled.join(largest, "gram"), "open_grams")
-    x = open_grams.where("label != largest").select("gram", *(F.col(c).alias(f"x_{c}") for c in ("key", "n_shingles", "pos", "label")))
+    x = open_grams.where("label != largest").select("gram", *(F.col(c).alias(f"x_{c}") for c in ("key", "n_shingles", "pos", "family", "label")))
     both = x.join(open_grams, "gram").where(
-        (F.col("x_label") != F.col("label")) & ((F.col("label") == F.col("largest")) | (F.col("x_key") < F.col("key")))
+        (F.col("x_label") != F.col("label")) & (F.col("x_family") != F.col("family"))
+        & ((F.col("label") == F.col("largest")) | (F.col("x_key") < F.col("key")))
         & (100 * F.least("x_n_shingles", "n_shingles") >= percent * F.greatest("x_n_shingles", "n_shingles")))
     first = F.col("x_key") < F.col("key")
     pick = lambda c, d: F.when(first, F.col(c)).otherwise(F.col(d))
@@ -218,6 +258,27 @@ def unconnected_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> Dat
     return found.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b")
 
 
+def only_ids(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id ``members`` lacks, so that fewer texts are moved for a join.
+
+    Works with a bit table of fixed size, into which ids are hashed.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
+    rows = (members.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")))
+    table = np.zeros(1 << ID_BITS - 6, np.int64)
+    for batch in rows.toArrow().to_batches():
+        table[batch["word"].to_numpy()] = batch["bits"].to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            yield batch.filter(pa.array((bits.value[at >> 6] >> (at & 63) & 1).astype(bool))).select(["doc_id", "text"])
+
+    return docs.where("doc_id is not null").select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, text string")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by near-duplicate links.
 
@@ -234,18 +295,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = written(prefixes(docs, size, percent), "sets")
-    distinct = written(sets.where("n_shingles > 0").groupBy("key")
-                       .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                            F.first("prefix").alias("prefix")), "distinct_sets")
     same_gram = Window.partitionBy("gram")
-    shared = written(distinct.select("key", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
+    shared = written(sets.select("key", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
                      .withColumns({"first": F.min("key").over(same_gram), "last": F.max("key").over(same_gram)})
-                     .where("first != last").drop("last"), "shared_grams")
-    families = shared.groupBy("key").agg(F.min("first").alias("family"))
-    parts = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY).alias("parts"))
-    texts = written(families.join(parts, "family").join(distinct.select("key", "doc_id"), "key").join(docs, "doc_id")
-                    .select("key", "family", F.pmod("key", "parts").alias("part"), "text"), "family_texts")
-    links = written(link_families(texts, size, percent), "family_links")
+                     .where("first != last").drop("last").distinct(), "shared_grams")
+    distinct = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    nearest = shared.groupBy("key").agg(F.min("first").alias("family"))
+    meeting = shared.join(nearest, "key").groupBy("gram").agg(F.min("family").alias("family"))
+    families = written(shared.join(meeting, "gram").groupBy("key").agg(F.min("family").alias("family")), "families")
+    shared = shared.join(families, "key")
+    members = written(families.join(distinct, "key"), "family_members")
+    texts = written(members.join(only_ids(docs, members), "doc_id"), "family_texts")
+    links = written(link_families(texts.select("family", "key", "n_shingles", "text"), size, percent), "family_links")
     pairs = unconnected_pairs(shared, components(links), percent)
     groups = components(links.unionByName(verify(pairs, texts, size, percent)))
     named = distinct.join(groups, F.col("key") == F.col("node"), "left").select(

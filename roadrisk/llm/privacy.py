@@ -19,18 +19,22 @@ TITLES = {"male": ("Mr", "Herr", "Monsieur", "Señor", "Signor"), "female": ("Mr
 GIVEN_NAMES = {"male": ("Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Paul", "Simon"),
                "female": ("Alma", "Clara", "Diana", "Emma", "Flora", "Helena", "Julia", "Laura", "Maria", "Nora", "Olivia", "Sara")}
 
-#: What counts as personal data, in the order in which patterns are tried.
+#: A word that announces a secret, up to where that begins.
+_ANNOUNCED = r"""(?i:token|passw(?:or)?d|secret|api_?key)["']? ?[=:] ?["']?"""
+
+#: What counts as personal data, in the order in which patterns are tried, each
+#: from the start of a word on: that keeps the search cheap.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
-    "secret": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|(?<![A-Za-z0-9])gh[pousr]_[A-Za-z0-9]{36,}"
-              r"""|(?<=(?i:token|passw(?:or)?d|secret|api_?key)["']? ?[=:] ?["']?)[A-Za-z0-9_+/\-]{8,}""",
-    "account": r"(?<![A-Za-z0-9])(?:\d{13,19}|(?:\d{4}[ \-]){3}\d{4}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}[A-Z0-9]{11,30})(?![A-Za-z0-9])",
-    "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d)(?!\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .\-]?)?\(\d{3}\)[ .\-]?\d{3}[ .\-]\d{4}(?!\d)|(?<![\d.\-])\d{3}[.\-]\d{3}[.\-]\d{4}(?!\d)"
-             r"|\+\d{9,15}(?!\d)|\+\d{1,3}(?:[ .\-]\d{2,4}){2,5}(?!\d)",
-    "name": rf"(?<![\p{{L}}\d])(?:{'|'.join(t for own in TITLES.values() for t in own)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+    "email": r"[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
+    "secret": rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{{36,}}|{_ANNOUNCED}[A-Za-z0-9_+/\-]{{8,}}",
+    "account": r"(?:\d{13,19}|(?:\d{4}[ \-]){3}\d{4}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}[A-Z0-9]{11,30})(?![A-Za-z0-9])",
+    "address": rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\d)(?!\.\d)",
+    "phone": r"(?:\+\d{1,3}[ .\-]?)?\(\d{3}\)[ .\-]?\d{3}[ .\-]\d{4}(?!\d)|(?<![.\-])\d{3}[.\-]\d{3}[.\-]\d{4}(?!\d)"
+             r"|\+\d{9,15}(?!\d)|\+\d{1,3}(?:[ .\-]\d{2,8}){2,5}(?!\d)",
+    "name": rf"(?:{'|'.join(t for own in TITLES.values() for t in own)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+ANY = rf"(?<![A-Za-z0-9])(?:{'|'.join(PATTERNS.values())})"
+NAMES = rf"(?<![A-Za-z0-9])(?:{PATTERNS['name']})"
 
 #: Characters that stand in for each other.
 _HEX = ("0123456789", "abcdef")
@@ -53,14 +57,15 @@ def _drawn(seed: Column, text: Column, classes) -> Column:
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """A made-up replacement; another one for each attempt."""
-    seed = F.xxhash64(F.lit(key), kind, entity, attempt)
+    # A secret is replaced alike whatever announces it.
+    fixed = F.regexp_extract(entity, f"^(?:A[KS]IA|gh[pousr]_|{_ANNOUNCED})", 0)
+    rest = F.substring(entity, F.length(fixed) + 1, F.length(entity))
+    seed = F.xxhash64(F.lit(key), kind, F.when(kind == "secret", rest).otherwise(entity), attempt)
     number = lambda i, n: F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(n))
     # Addresses below the domain "example" can't belong to anyone.
     email = F.concat(_drawn(seed, F.substring_index(entity, "@", 1), _SPOKEN), F.lit("@"),
                      _drawn(seed + 1, F.substring_index(entity, "@", -1), _SPOKEN), F.lit(".example"))
-    fixed = F.regexp_extract(entity, "^(?:A[KS]IA|gh[pousr]_)", 0)
-    rest = F.substring(entity, F.length(fixed) + 1, F.length(entity))
-    secret = F.concat(fixed, F.when(entity.rlike("^[0-9a-f]+$"), _drawn(seed, rest, _HEX)).otherwise(_drawn(seed, rest, _PLAIN)))
+    secret = F.concat(fixed, F.when(rest.rlike("^[0-9a-f]+$"), _drawn(seed, rest, _HEX)).otherwise(_drawn(seed, rest, _PLAIN)))
     digits = lambda text: F.call_function("luhn_check", F.regexp_replace(text, "[^0-9]", ""))
     account = _drawn(seed, entity, _PLAIN)
     stem = F.left(account, F.length(account) - 1)
@@ -88,8 +93,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     kind = F.when(F.lit(False), "")
     for name, pattern in PATTERNS.items():
         kind = kind.when(F.col("entity").rlike(f"^(?:{pattern})$"), name)
-    # What only looked right next to other text, such as the value of a password, is a secret.
-    found = entities.select("entity").distinct().select("entity", F.coalesce(kind, F.lit("secret")).alias("kind"), F.lit(0).alias("attempt"))
+    found = entities.select("entity").distinct().select("entity", kind.alias("kind"), F.lit(0).alias("attempt"))
     while True:
         found = written(found.select("entity", "kind", "attempt", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key).alias("surrogate")),
                         "surrogates")
@@ -113,7 +117,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     kept, but one named ``replaced`` is overwritten.
     """
     docs = docs.drop("replaced")
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    # All but names hold one of a few marks, which are quick to rule out.
+    has = F.coalesce((F.col("text").rlike("[0-9@=:]|A[KS]IA|gh[pousr]_") & F.col("text").rlike(ANY)) | F.col("text").rlike(NAMES), F.lit(False))
     private = docs.where(has)
     found = private.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("entity"))
     found = written(found, "entities")

@@ -85,7 +85,7 @@ class PieceEncoder:
 
     def _merge(self, key: str) -> bytes | None:
         """Ids of a word of letters alone, without the steps that would leave it as it is."""
-        word = key.removeprefix("\0")
+        word = key.removeprefix("\0") if self.keeps_space else key
         if not word.isalpha() or "\u0130" in word or "\u03a3" in word or not unicodedata.is_normalized("NFC", word):
             return None
         text = self._piece(key)
