@@ -19,11 +19,6 @@ INJURED = ("pedestrians_injured", "cyclists_injured", "motorists_injured")
 KILLED = ("pedestrians_killed", "cyclists_killed", "motorists_killed")
 
 
-def cast_casualties(df: DataFrame, columns=CASUALTY_COLUMNS) -> DataFrame:
-    """Casualty text to integers; text that is not a whole number becomes NULL."""
-    return df.withColumns({c: whole_number(F.col(c)) for c in columns})
-
-
 def normalize_collisions(raw: DataFrame) -> DataFrame:
     """Type raw collision records; no row is filtered or de-duplicated.
 
@@ -78,19 +73,3 @@ def audit_casualty_totals(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("checked"),
         F.count_if(categories_zero & total_set).alias("mismatched"),
     )
-
-
-def latest_versions(collisions: DataFrame, columns=("occurred_at", "station_id", "persons_injured",
-                                                   "motorists_injured", "factor_1")) -> DataFrame:
-    """One row per ``collision_id``: the fields of its latest delivery and ``versions``.
-
-    Rows equal in ``collision_id`` and ``loaded_at`` are copies, so the latest
-    version is well defined. One aggregate with map-side combining; a key with
-    many deliveries never materializes its rows in one place.
-    """
-    latest = F.max_by(F.struct(*[F.col(c) for c in (*columns, "loaded_at")]), F.col("loaded_at"))
-    return (
-        collisions.groupBy("collision_id")
-        .agg(latest.alias("_v"), F.count(F.lit(1)).alias("versions"))
-        .select("collision_id", *[F.col(f"_v.{c}").alias(c) for c in (*columns, "loaded_at")], "versions")
-    )

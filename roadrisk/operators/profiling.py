@@ -5,30 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions import truncate_to_int
-
-
-def count_rows(df: DataFrame, predicate: Column | None = None) -> DataFrame:
-    """Number of rows (optionally matching ``predicate``), NULLs and repeats included."""
-    return df.agg((F.count(F.lit(1)) if predicate is None else F.count_if(predicate)).alias("rows"))
-
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The domain of a column (NULL included when present)."""
     return df.select(column).distinct()
 
 
-def count_distinct_values(df: DataFrame, *columns: str) -> DataFrame:
-    """Exact number of distinct values (or tuples), NULL counting as a value."""
-    return df.select(*columns).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
-
-
-def value_counts(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
-    """Frequency table with a NULL group, largest first."""
-    return (df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-            .orderBy(F.desc(count_name), F.asc_nulls_last(column)))
-
-
 def approx_distinct(df: DataFrame, value: Column, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct values next to the exact count."""
     return df.agg(F.approx_count_distinct(value, rsd).cast("double").alias("distinct_estimate"),
@@ -46,41 +28,6 @@ def exact_percentile(df: DataFrame, column: str, p: float = 0.5) -> DataFrame:
     return freq.agg(F.percentile(F.col(column), F.lit(p), F.col("_freq")).cast("double").alias("percentile"))
 
 
-def weighted_mean(df: DataFrame, by: str, value: str, weight: str) -> DataFrame:
-    """Per group: sum of value x weight, sum of weight, and their ratio truncated to an integer."""
-    from roadrisk.functions import trunc_div
-    out = df.groupBy(by).agg(F.sum(F.col(value).cast("long") * F.col(weight)).cast("long").alias("sum_scores"),
-                             F.sum(F.col(weight)).cast("long").alias("weight_total"))
-    return out.withColumn("mean", trunc_div(F.col("sum_scores"), F.col("weight_total")).cast("int"))
-
-
-def column_total(df: DataFrame, column: str) -> DataFrame:
-    """Ungrouped sum, NULLs skipped, 0 when none."""
-    return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast("long").alias("total"))
-
-
-def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with NULL in any of ``subset`` (all columns by default)."""
-    return df.na.drop(how="any", subset=subset)
-
-
-def select_above(df: DataFrame, column: str, bound: float, keep: list[str]) -> DataFrame:
-    """Rows strictly above ``bound`` (NULL excluded), projected to ``keep``."""
-    return df.where(F.col(column) > F.lit(bound)).select(*keep)
-
-
-def coerce_columns(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
-    """Cast and rename columns whose names may hold dots or spaces.
-
-    ``spec`` maps a source name to ``(new name, type)``; bad values become NULL.
-    """
-    return df.select(*[F.col(f"`{src}`").try_cast(dtype).alias(new) for src, (new, dtype) in spec.items()])
-
-
-def bucket_to_int(column: Column, width: int) -> Column:
-    return truncate_to_int(column.cast("double") / F.lit(float(width)))
-
-
 def query_views(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
     """Run parameterized SQL over DataFrames registered as temporary views.
 

@@ -26,11 +26,6 @@ def segment_predicates(names=SEGMENTS) -> dict[str, Column]:
     return {n: preds[n] for n in names}
 
 
-def filter_condition(df: DataFrame, name: str) -> DataFrame:
-    """Rows in segment ``name``."""
-    return df.where(segment_predicates((name,))[name])
-
-
 def with_segments(df: DataFrame, predicates: dict[str, Column], name: str = "segment") -> DataFrame:
     """One row per input row and segment it belongs to (segments overlap)."""
     labels = F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in predicates.items()]))

@@ -89,11 +89,6 @@ def normalize_weather(raw: DataFrame, stations: DataFrame, keep=(), **thresholds
     return add_flags(local, **thresholds).select(*FLAGGED_COLUMNS, *keep)
 
 
-def drop_short_records(lines: DataFrame, text_col: str, min_fields: int = 14, sep: str = ",") -> DataFrame:
-    """Keep delimited text lines that have at least ``min_fields`` fields."""
-    return lines.where(F.size(F.split(F.col(text_col), sep, -1)) >= min_fields)
-
-
 HOURLY_FIELDS = ("observed_utc", "observed_local", "freezing", "windy", "low_visibility", "rain",
                  "snow", "temperature_f", "visibility_mi", "gust_mph", "events", "conditions")
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadrisk.operators.collisions import NORMALIZED_COLUMNS
+from roadrisk.operators.collisions import NORMALIZED_COLUMNS, normalize_collisions
 from roadrisk.operators.merge import read_latest_versions, upsert_latest_versions
 from roadrisk.operators.weather import FLAGGED_COLUMNS
 from roadrisk.plans.pipeline import (
     FACT_COLUMNS, flagged_weather, hourly_weather_table, joined_facts, normalized_collisions, pipeline_sql,
 )
+from roadrisk.schemas import RAW_COLLISIONS
 from roadrisk.session import fresh_path
 from roadrisk.sinks import write_parquet
+from roadrisk.sources import MALFORMED, read_csv_positional
 
 
 def ingest_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,6 +28,23 @@ def ingest_collisions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(table.schema).parquet(out).select(*NORMALIZED_COLUMNS)
 
 
+def ingest_collision_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Normalize collision export files (CSV with a header line, plain or compressed) and write them.
+
+    Fields are taken by position. Records with another number of fields are
+    written as text to the folder ``malformed`` and don't reach the table
+    (folder ``collisions``), which is returned.
+    """
+    out = out_dir or fresh_path(spark, "collision_files_table")
+    staged = f"{out}/delivered"
+    read_csv_positional(spark, path, RAW_COLLISIONS).write.parquet(staged)
+    delivered = spark.read.parquet(staged)
+    delivered.where(f"{MALFORMED} is not null").select(MALFORMED).write.text(f"{out}/malformed")
+    table = normalize_collisions(delivered.where(f"{MALFORMED} is null"))
+    write_parquet(table, f"{out}/collisions")
+    return spark.read.schema(table.schema).parquet(f"{out}/collisions")
+
+
 def ingest_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type and flag raw weather report lines and write the flagged weather table."""
     out = out_dir or fresh_path(spark, "weather")

@@ -39,6 +39,8 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not conf.get("spark.master", "local").startswith("local") and warehouse.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = f"{warehouse}/roadrisk"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")

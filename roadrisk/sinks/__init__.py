@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Written CSV returns the exact values when read with the same options:
@@ -81,15 +80,6 @@ def write_layers(df: DataFrame, path: str, layer_col: str, order_by, layers=())
              .csv(f"{path}/{layer_col}={layer}"))
 
 
-def write_nested_json(df: DataFrame, path: str, outer: str, inner: str, values) -> None:
-    """JSON documents keyed ``outer -> inner -> {values}``, one document per outer key."""
-    doc = (df.groupBy(outer)
-           .agg(F.map_from_entries(F.collect_list(F.struct(F.col(inner).cast("string"),
-                                                           F.struct(*values)))).alias("entries")))
-    doc.select(F.to_json(F.create_map(F.col(outer).cast("string"), F.col("entries"))).alias("value")) \
-        .write.mode("errorifexists").text(path)
-
-
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read a dataset this package wrote, with its schema (partition columns included)."""
     reader = spark.read.schema(schema)

@@ -1,4 +1,4 @@
-"""Readers for delimited text and JSON-lines files."""
+"""Reading delimited files as they were delivered."""
 
 from __future__ import annotations
 
@@ -6,45 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadrisk.sinks import CSV_OPTIONS
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column as text; quoted commas and doubled quotes honoured."""
-    return spark.read.csv(path, header=True, quote='"', escape='"', multiLine=False)
+#: Holds a record that has another number of fields than expected.
+MALFORMED = "malformed_record"
 
 
-def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
-                        header: bool = True) -> DataFrame:
-    """CSV whose fields are named and typed by position with ``schema``.
+def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """CSV whose fields are named and typed by position with ``schema``, and :data:`MALFORMED`.
 
-    Values that do not fit a field's type become NULL instead of failing the job,
-    so dirty text never aborts a load.
+    Plain and compressed files can be mixed; a compressed one is read by one
+    task. Texts keep their padding, quotes and line breaks. A value that doesn't
+    fit its type is NULL. A record with more or fewer fields has its text in
+    ``malformed_record``, which is NULL in all others.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=header, schema=text_schema, quote='"', escape='"',
-                         enforceSchema=True)
-    return raw.select(*[
-        (F.col(f.name) if isinstance(f.dataType, T.StringType)
-         else F.trim(F.col(f.name)).try_cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
-
-
-def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Header CSV with inferred column types (one extra pass over the sample)."""
-    return spark.read.csv(path, header=True, inferSchema=True, samplingRatio=sampling_ratio,
-                          quote='"', escape='"')
-
-
-def read_csv_gzip(spark: SparkSession, path: str) -> DataFrame:
-    """Compressed CSV without a header; columns are named ``_c0``, ``_c1``, ...
-
-    Gzip is not splittable, so each file is read by one task: store many
-    moderate files rather than one large one.
-    """
-    return spark.read.csv(path, header=False, quote='"', escape='"')
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Nested JSON, one record per line; pass ``schema`` to skip inference."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.json(path)
+    fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
+    options = {**CSV_OPTIONS, "header": header, "multiLine": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+    raw = spark.read.options(**options).schema(T.StructType([*fields, T.StructField(MALFORMED, T.StringType())])).csv(path)
+    typed = [F.col(f.name) if isinstance(f.dataType, T.StringType) else F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name)
+             for f in schema.fields]
+    return raw.select(*typed, MALFORMED)
