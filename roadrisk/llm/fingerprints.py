@@ -91,16 +91,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     that share a doc_id share their next document; where that id is repeated,
     its smallest row is taken. A row without doc_id has an empty next document.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     half = F.expr("char_length(text) div 2").cast("int")
     ids = written(texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(half).alias("half"))
                   .orderBy(F.desc("doc_id")).withColumn("number", F.monotonically_increasing_id()), "document_order")
-    own = texts.withColumn("kept", winnow(F.col("text"))).repartition("doc_id")
+    # Both sides of the join read this one shuffle of the texts.
+    own, kept = texts.where("doc_id is not null").repartition("doc_id"), winnow(F.col("text"))
     wanted = following(ids)
     heads = (own.join(wanted.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("target"), "half"), "doc_id")
-             .groupBy("target").agg(F.min(F.struct(F.left("text", F.col("half")).alias("head"), F.col("kept").alias("next_kept"))).alias("next")))
-    both = own.join(heads, F.col("doc_id") == F.col("target"), "left").select(
-        "doc_id", "text", "kept", F.col("next.next_kept").alias("next_kept"),
+             .groupBy("target").agg(F.min(F.struct(F.left("text", F.col("half")).alias("head"), kept.alias("next_kept"))).alias("next")))
+    alone = texts.where("doc_id is null").withColumn("next", F.lit(None).cast(heads.schema["next"].dataType))
+    both = own.join(heads, F.col("doc_id") == F.col("target"), "left").select("doc_id", "text", "next").unionByName(alone).select(
+        "doc_id", "text", kept.alias("kept"), F.col("next.next_kept").alias("next_kept"),
         F.concat(F.left("text", F.char_length("text") - half), F.coalesce(F.left("next.head", half), F.lit(""))).alias("edited"))
     empty = F.array().cast("array<bigint>")
     return both.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),

@@ -56,6 +56,11 @@ def set_key(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
 
 
+def range_counts(grams: np.ndarray) -> np.ndarray:
+    """How many grams lie in each of 64 ranges of the hash."""
+    return np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=64)
+
+
 def prefix_length(n, percent: int):
     """Grams of a set of n that any set with the given similarity must touch."""
     return n - -(-n * percent // 100) + 1
@@ -107,10 +112,11 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = counts.value, set()
         for batch in batches:
-            sizes, keys, rare = [], [], []
+            sizes, keys, rare, ranges = [], [], [], []
             for own in shingles(batch["text"], size):
                 sizes.append(len(own))
                 keys.append(set_key(own))
+                ranges.append(range_counts(own).astype("<i4").tobytes())
                 if keys[-1] in seen or not len(own):
                     rare.append(own[:0])
                     continue
@@ -120,10 +126,10 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             offsets = np.cumsum([0, *map(len, rare)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["doc_id", "n_shingles", "key", "prefix"])
+                 pa.ListArray.from_arrays(offsets, np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)), pa.array(ranges, pa.binary())],
+                names=["doc_id", "n_shingles", "key", "prefix", "ranges"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, key long, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, key long, prefix array<long>, ranges binary")
 
 
 class _Profile:
@@ -133,7 +139,7 @@ class _Profile:
 
     def __init__(self, key: int, grams: np.ndarray):
         self.key, self.grams = key, grams
-        self.ranges = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=64)
+        self.ranges = range_counts(grams)
 
     def similar(self, other: _Profile, percent: int) -> bool:
         a, b = len(self.grams), len(other.grams)
@@ -202,6 +208,23 @@ def link_families(members: DataFrame, size: int, percent: int) -> DataFrame:
     return (blocks.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b").mapInArrow(run, "a long, b long"))
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that pass the suffix filter: grams in different ranges of the hash can't be equal.
+
+    It rules out most unrelated pairs before any text is moved for them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.stack([np.frombuffer(r, "<i4") for r in batch[c].to_pylist()]).astype(np.int64) for c in ("ranges_a", "ranges_b"))
+                most, total = np.minimum(a, b).sum(1), a.sum(1) + b.sum(1)
+                yield batch.filter(pa.array(100 * most >= percent * (total - most))).select(["a", "b"])
+
+    own = lambda c: sets.select(F.col("key").alias(c), F.col("ranges").alias(f"ranges_{c}"))
+    return pairs.join(own("a"), "a").join(own("b"), "b").mapInArrow(run, "a long, b long")
+
+
 def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose texts are similar."""
 
@@ -299,15 +322,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shared = written(sets.select("key", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
                      .withColumns({"first": F.min("key").over(same_gram), "last": F.max("key").over(same_gram)})
                      .where("first != last").drop("last").distinct(), "shared_grams")
-    distinct = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    distinct = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                                                       F.first("ranges").alias("ranges"))
     nearest = shared.groupBy("key").agg(F.min("first").alias("family"))
     meeting = shared.join(nearest, "key").groupBy("gram").agg(F.min("family").alias("family"))
     families = written(shared.join(meeting, "gram").groupBy("key").agg(F.min("family").alias("family")), "families")
     shared = shared.join(families, "key")
     members = written(families.join(distinct, "key"), "family_members")
-    texts = written(members.join(only_ids(docs, members), "doc_id"), "family_texts")
+    texts = written(members.drop("ranges").join(only_ids(docs, members), "doc_id"), "family_texts")
     links = written(link_families(texts.select("family", "key", "n_shingles", "text"), size, percent), "family_links")
-    pairs = unconnected_pairs(shared, components(links), percent)
+    pairs = written(plausible(unconnected_pairs(shared, components(links), percent), members, percent), "pairs")
     groups = components(links.unionByName(verify(pairs, texts, size, percent)))
     named = distinct.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "key").alias("label"))

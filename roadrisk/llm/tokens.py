@@ -15,8 +15,8 @@ import unicodedata
 from array import array
 from collections.abc import Sequence
 
-#: Pieces kept by a worker process; at some 150 bytes each, about 200 MB.
-CACHE_SIZE = 1_500_000
+#: Pieces kept by a worker process; at some 200 bytes each, about 100 MB.
+CACHE_SIZE = 500_000
 
 # Between two other characters, a single space or line break is a safe cut
 # even for byte-level vocabularies, where a piece carries its space.
