@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm import mixing, ngram_join, packing, privacy, quality
-from roadrisk.llm.queries import is_held_out
+from roadrisk.llm.queries import is_held_out, table
 from roadrisk.llm.storage import written
-from roadrisk.sources.tables import table_path
 
 #: Documents with a lower quality score are dropped.
 LEAST_QUALITY = 0.3
@@ -18,7 +17,7 @@ LEAST_QUALITY = 0.3
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~is_held_out(F.col("doc_id")))
+    labels = table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     return quality.score_quality(docs, labels).where(F.col("score") >= LEAST_QUALITY).drop("score")
 
 
@@ -64,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; each result is written before the next stage reads it."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs

@@ -18,7 +18,8 @@ from roadrisk.sources.tables import table_path
 _PACKAGE_HOME = str(Path(__file__).resolve().parents[2])
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder."""
     # Python workers find the package where it isn't installed but lies in the same place.
     spark.sparkContext.environment.setdefault("PYTHONPATH", _PACKAGE_HOME)
     return spark.read.parquet(table_path(data_dir, name))
@@ -30,17 +31,17 @@ def _tokenizer(name: str) -> str:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose word 5-grams overlap by four fifths or more."""
-    return ngram_join.similar_groups(_table(spark, data_dir, "documents"))
+    return ngram_join.similar_groups(table(spark, data_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
-    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.pack(table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
     mixed = mixing.mix(written(docs, "document_sizes"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies") + F.col("extra")).alias("taken"), "source", "copies")
@@ -49,13 +50,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as found in the token files written from the whole corpus."""
     folder = fresh_path(spark, "token_files")
-    manifest = token_files.write_token_files(_table(spark, data_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), 1)
+    manifest = token_files.write_token_files(table(spark, data_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), 1)
     return token_files.read_token_files(spark, folder, manifest)
 
 
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that earlier documents have."""
-    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("removed")
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("removed")
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -65,15 +66,15 @@ def is_held_out(doc_id: Column) -> Column:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels that aren't held out."""
-    labels = _table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
-    scored = quality.score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+    labels = table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    scored = quality.score_quality(table(spark, data_dir, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its half-replaced text, and how alike they are."""
-    found = fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+    found = fingerprints.compare_with_edits(table(spark, data_dir, "documents"))
     own = {c: fingerprints.as_text(fingerprints.hashes(F.col(c))) for c in ("kept", "edited_kept")}
     return found.select("doc_id", "n_chars", "edited_sha256", own["kept"].alias("fingerprint"),
                         own["edited_kept"].alias("edited_fingerprint"), "near_edited", "near_next")
@@ -81,18 +82,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def private_text_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with made-up data in place of personal data."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return privacy.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "surrogates"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
-    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
 def licence_finds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document, with a score for how complete the best notice is."""
-    found = licences.scan_licences(_table(spark, data_dir, "documents"))
+    found = licences.scan_licences(table(spark, data_dir, "documents"))
     labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in columns]))), ",")
     # A phrase alone is a mention; a whole notice is certain.
     score = F.greatest(F.when(F.size("phrases") > 0, 0.5).otherwise(0.0), F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
