@@ -36,7 +36,7 @@ from roadrisk.llm.words import Words, grams, words
 #: Words of an anchor.
 ANCHOR = 8
 #: Size of the table of repeated anchors: 2**TABLE_BITS bits.
-TABLE_BITS = 28
+TABLE_BITS = 27
 _CHUNK_BITS = 19
 #: Passages streamed past one copy of an automaton; for more, the automaton is built again elsewhere.
 STREAMED = 2_000
