@@ -257,12 +257,14 @@ def unconnected_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> Dat
     in one group or family gives no pair. Otherwise only sets outside the gram's
     largest group are paired with the rest.
     """
-    labelled = shared.join(groups, F.col("key") == F.col("node"), "left") \
+    same_gram = Window.partitionBy("gram")
+    spanning = written(shared.withColumns({"low": F.min("family").over(same_gram), "high": F.max("family").over(same_gram)})
+                       .where("low != high").select("gram", "key", "n_shingles", "pos", "family"), "spanning_grams")
+    labelled = spanning.join(groups, F.col("key") == F.col("node"), "left") \
         .select("gram", "key", "n_shingles", "pos", "family", F.coalesce("component", "key").alias("label"))
-    largest = (labelled.groupBy("gram", "label").agg(F.count("*").alias("n"), F.min("family").alias("first"), F.max("family").alias("last"))
-               .groupBy("gram").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels"),
-                                    F.min("first").alias("first"), F.max("last").alias("last"))
-               .where("labels > 1 and first != last").select("gram", "largest"))
+    largest = (labelled.groupBy("gram", "label").agg(F.count("*").alias("n"))
+               .groupBy("gram").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels"))
+               .where("labels > 1").select("gram", "largest"))
     open_grams = written(labelled.join(largest, "gram"), "open_grams")
     x = open_grams.where("label != largest").select("gram", *(F.col(c).alias(f"x_{c}") for c in ("key", "n_shingles", "pos", "family", "label")))
     both = x.join(open_grams, "gram").where(
