@@ -117,6 +117,30 @@ def test_fingerprints_and_edits(docs, documents):
     assert all(len(kept) == 1 for kept in same.values())
 
 
+def test_edited_fingerprints_equal_those_of_the_edited_text(spark, documents):
+    rows = [(i, t or "") for i, t in documents] + [(100 + n, "".join(chr(0x4E00 + (n * 37 + i * i) % 900) for i in range(n))) for n in range(0, 200, 7)]
+    found = {r["doc_id"]: r["edited_kept"] for r in compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    order = sorted(rows, reverse=True)
+    edited = [(i, t[:len(t) - len(t) // 2] + order[(k + 1) % len(order)][1][:len(t) // 2]) for k, (i, t) in enumerate(order)]
+    expected = spark.createDataFrame(edited, "doc_id long, text string").select("doc_id", winnow(F.col("text")).alias("kept")).collect()
+    assert found == {r["doc_id"]: r["kept"] for r in expected}
+
+
+def test_fingerprints_tell_half_replaced_short_and_unspaced_texts(spark):
+    texts = ["The library opens at nine on weekdays and closes early on Friday", "図書館は平日の午前九時に開館し、金曜日は早めに閉館しますのでご注意ください。毎月最初の月曜日は休館日です。",
+             "ห้องสมุดเปิดเวลาเก้าโมงเช้าในวันธรรมดาและปิดเร็วในวันศุกร์โปรดตรวจสอบเวลาก่อนมา"]
+    found = compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == 3 and all(0.1 < r["near_edited"] < 1 and r["near_next"] == 0 for r in found)
+
+
+def test_fingerprints_with_null_and_repeated_ids(spark):
+    rows = [(None, "x" * 40), (None, "y" * 40), (1, "b" * 40), (1, "a" * 40), (2, "c" * 40)]
+    found = compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = [(0, "x" * 20), (0, "y" * 20), (1, "b" * 20 + "c" * 20), (1, "a" * 20 + "c" * 20), (2, "c" * 20 + "a" * 20)]
+    assert sorted((r["doc_id"] or 0, r["edited_sha256"]) for r in found) == sorted((i, sha(t)) for i, t in expected)
+
+
 def test_winnowing_keeps_the_rightmost_smallest_and_covers_matches(spark, documents):
     df = spark.createDataFrame(documents, "doc_id long, text string")
     every = winnow(F.col("text"), 4, 1)  # a window of one keeps every gram
