@@ -18,26 +18,36 @@ from roadrisk.llm.words import ALPHANUMERIC, FOLDED_BYTES, grams, words
 #: Phrases that name a licence wherever they stand, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Wording of notices by label. Words are compared without case and punctuation.
+#: Creative Commons licences: label and the elements of the name. Each has notices of its own, so that none passes for another.
+_COMMONS = {"cc-by": "", "cc-by-nc": "-NonCommercial", "cc-by-sa": "-ShareAlike", "cc-by-nd": "-NoDerivatives",
+            "cc-by-nc-sa": "-NonCommercial-ShareAlike", "cc-by-nc-nd": "-NonCommercial-NoDerivatives"}
+#: Versions and what follows them in the name; the first is for notices without a version.
+_VERSIONS = {"": "", "4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+
+#: Label and wording of notices, and the words in them that tell the licence from others.
+#: Words are compared without case and punctuation.
 NOTICES = (
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", "MIT License"),
+    ("mit", "Released under the MIT Licence", "MIT Licence"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-            "permit persons to whom the Software is furnished to do so"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+            "permit persons to whom the Software is furnished to do so", "deal in the Software"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "Apache"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-               "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
+               "http://www.apache.org/licenses/LICENSE-2.0", "apache"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "GNU General Public"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-            "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+            "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+     "GNU General Public"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+            "following conditions are met", "source and binary forms"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "Mozilla"),
+    *((label, f"Licensed under {label} {version}", f"{label[3:]} {version[:1]}") for label in _COMMONS for version in _VERSIONS),
+    *((label, f"licensed under a Creative Commons {name} {version} {scope} License", f"{name} {version[:1] or 'License'}")
+      for label, elements in _COMMONS.items() for version, scope in _VERSIONS.items()
+      # Older versions have another word for it.
+      for name in [f"Attribution{elements}".replace("NoDerivatives", "NoDerivatives" if version in ("", "4.0") else "NoDerivs")]),
 )
 
 #: Words of the shortest match that counts towards a notice, and words that may lie between two.
@@ -53,15 +63,20 @@ class Scanner:
     """Matches token sequences against phrases and notices."""
 
     phrases: dict[str, str]
-    notices: tuple[tuple[str, str], ...]
+    notices: tuple[tuple[str, str, str], ...]
     ending: dict[int, list[tuple[str, int]]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         # Phrases come last, so that a match is attributed to a notice where one has it.
-        sequences = _tokens([text for _, text in self.notices] + list(self.phrases))
+        sequences = _tokens([text for _, text, _ in self.notices] + list(self.phrases))
         self.sizes = [len(s) for s in sequences]
         self.automaton = SuffixAutomaton([s.tolist() for s in sequences])
         self.pairs = np.unique(np.concatenate([grams(s, 2) for s in sequences]))
+        # First and last place of the identifying words, in the references laid end to end.
+        self.names = []
+        for start, sequence, name in zip(self.automaton.starts, sequences, _tokens([name for *_, name in self.notices])):
+            first = next(i for i in range(len(sequence)) if np.array_equal(sequence[i:i + len(name)], name))
+            self.names.append((start + first, start + first + len(name) - 1))
         for label, sequence in zip(self.phrases.values(), sequences[len(self.notices):]):
             *_, (_, state) = self.automaton.matches(sequence.tolist())
             self.ending.setdefault(state, []).append((label, len(sequence)))
@@ -91,7 +106,7 @@ class Scanner:
         return places, self._chains(matches)
 
     def _chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Join matches that continue one notice in order, and keep chains that hold most of it."""
+        """Join matches that continue one notice in order, and keep chains that hold most of it and name its licence."""
         chains: dict[int, list[list[int]]] = {}
         for end, length, state in matches:
             at = self.automaton.end[state]
@@ -99,12 +114,14 @@ class Scanner:
             if notice >= len(self.notices):
                 continue
             own = chains.setdefault(notice, [])
+            first, last = self.names[notice]
+            named = at - length < first and last <= at
             if own and 0 <= end - length - own[-1][1] <= GAP and at - length >= own[-1][3]:
-                own[-1][1:] = [end, own[-1][2] + length, at]
+                own[-1][1:] = [end, own[-1][2] + length, at, own[-1][4] or named]
             else:
-                own.append([end - length, end, length, at])
+                own.append([end - length, end, length, at, named])
         return sorted((self.notices[n][0], first, end, min(1.0, covered / self.sizes[n]))
-                      for n, own in chains.items() for first, end, covered, _ in own if 2 * covered > self.sizes[n])
+                      for n, own in chains.items() for first, end, covered, _, named in own if named and 2 * covered > self.sizes[n])
 
 
 @functools.lru_cache(maxsize=1)
@@ -120,7 +137,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     in lower case; non-ASCII characters count as letters. Returns doc_id,
     n_words, phrases (label and first word of every place where a phrase's
     words stand together, from 0) and notices (label, first word, end and
-    share, how much of the notice's wording is there, over one half).
+    share, how much of the notice's wording is there, over one half). A notice
+    only counts where the words are that tell its licence from others.
 
     Null and empty texts have no words and no finds; rows are returned as often
     as they occur, whatever their doc_id; other columns are ignored.

@@ -164,3 +164,28 @@ def test_licences_equal_brute_force(spark, documents):
         assert (found[i]["n_words"], sorted(map(tuple, found[i]["phrases"]))) == (len(own), places)
     assert [n["label"] for n in found[len(texts) - 2]["notices"]] == ["cc-by-nc"] and [n["label"] for n in found[len(texts) - 1]["notices"]] == ["bsd"]
     assert not any(found[i]["notices"] for i, _ in documents)
+
+
+def test_notices_need_the_words_that_name_their_licence(spark):
+    expected = {
+        "The album was released under the label of a friend, and the study was done under the MIT umbrella.": [],
+        "Released under the Apache License": [],
+        "It is licensed under the terms that both sides signed, subject to the terms of the contract.": [],
+        "This work is licensed under the GNU Free Documentation License, version 1.3": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3": [],
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.osedu.org/licenses/ECL-2.0": [],
+        "Released under the MIT License": ["mit"],
+        "Released under the MIT licence.": ["mit"],
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY-SA 4.0": ["cc-by-sa"],
+        "Licensed under CC BY-NC 3.0": ["cc-by-nc"],
+        "Licensed under CC BY-NC-ND 4.0": ["cc-by-nc-nd"],
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+        "licensed under a Creative Commons Attribution 3.0 Unported License": ["cc-by"],
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["cc-by-nc-nd"],
+        "licensed under a Creative Commons Attribution-NonCommercial License": ["cc-by-nc"],
+        "All texts are licensed under CC BY-NC, unless marked": ["cc-by-nc"],
+    }
+    found = scan_licences(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert {list(expected)[r["doc_id"]]: [n["label"] for n in r["notices"]] for r in found} == expected
