@@ -13,8 +13,21 @@ from pyspark.sql import functions as F
 from roadrisk.llm.storage import written
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-#: Titles by the gender that they tell.
-TITLES = {"male": ("Mr", "Herr", "Monsieur", "Señor", "Signor"), "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Signora")}
+#: Titles by the gender that they tell, if any.
+TITLES = {"male": ("Mr", "Mister", "Sir", "Herrn", "Herr", "Hr", "Monsieur", r"M\.", "Señor", "Sr", "Don", "Signor"),
+          "female": ("Mrs", "Ms", "Miss", "Lady", "Frau", r"Fr\.", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta",
+                     "Doña", "Doctora", "Dra", "Profesora", "Signora"),
+          "": ("Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Profesor", "Mx")}
+#: Common English, French, German and Spanish given names, which tell a name without a title.
+KNOWN_NAMES = {
+    "male": ("James", "John", "Robert", "Michael", "William", "David", "Richard", "Joseph", "Thomas", "Charles", "Daniel", "Matthew", "Andrew",
+             "Jean", "Pierre", "Michel", "Jacques", "François", "Nicolas", "Philippe", "Laurent", "Julien", "Antoine",
+             "Hans", "Peter", "Wolfgang", "Klaus", "Jürgen", "Stefan", "Andreas", "Matthias", "Sebastian", "Markus",
+             "José", "Juan", "Antonio", "Manuel", "Francisco", "Javier", "Carlos", "Miguel", "Luis", "Pedro", "Pablo", "Alejandro"),
+    "female": ("Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Barbara", "Susan", "Jessica", "Sarah", "Karen", "Emily", "Anna",
+               "Marie", "Nathalie", "Isabelle", "Sophie", "Catherine", "Françoise", "Monique", "Camille", "Julie", "Claire",
+               "Ursula", "Monika", "Petra", "Sabine", "Claudia", "Katrin", "Anja", "Birgit", "Heike",
+               "María", "Carmen", "Ana", "Isabel", "Lucía", "Marta", "Elena", "Cristina", "Pilar")}
 #: Given names for surrogates.
 GIVEN_NAMES = {"male": ("Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Paul", "Simon"),
                "female": ("Alma", "Clara", "Diana", "Emma", "Flora", "Helena", "Julia", "Laura", "Maria", "Nora", "Olivia", "Sara")}
@@ -22,6 +35,26 @@ GIVEN_NAMES = {"male": ("Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Jon
 #: A word that announces a secret, up to where that begins.
 _ANNOUNCED = r"""(?i:token|passw(?:or)?d|secret|api_?key)["']? ?[=:] ?["']?"""
 
+#: What stands before a name and is kept: titles, or words with which people introduce themselves.
+_TITLED = rf"(?:(?:{'|'.join(t for own in TITLES.values() for t in own)})\.? ){{1,3}}"
+_INTRODUCED = r"(?:[Mm]y name is|[Jj]e m['’]appelle|[Mm]on nom est|[Ii]ch hei(?:ß|ss)e|[Mm]ein Name ist|[Mm]e llamo|[Mm]i nombre es) "
+#: A capitalized name, such as Smith, McDonald, O'Brien or Jean-Pierre, and a family name with what may stand before it.
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*+"
+_FAMILY = rf"(?:(?:de la|de|del|du|van der|van den|van|von|zu) )?{_NAME}"
+#: Words that make a place, a body or a job of what looks like a name.
+_NO_NAME = (r"(?!(?:Street|Road|Avenue|River|Bay|Island|Park|Bridge|Airport|University|College|School|Hospital|Church|"
+            r"Software|Engineer|Manager|Developer|Analyst|Director|Data|Product|Project)(?!\p{L}))")
+_KNOWN = (rf"(?<!(?:San|Santa|Saint|St|St\.|Sankt|Fort|Port|King|Queen|Prince) )(?:{'|'.join(n for own in KNOWN_NAMES.values() for n in own)})"
+          rf"(?:-\p{{Lu}}\p{{Ll}}+)?(?: \p{{Lu}}\.)? {_NO_NAME}{_FAMILY}")
+
+#: National phone numbers are no part of a longer row of numbers, and no amount.
+_NATIONAL = (r"(?<!\d[ .,:/\-]?)(?<![$€£] ?)(?:"
+             r"0[1-9](?:[ .\-]\d\d){4}"  # 06 12 34 56 78
+             r"|(?:\(0\d{2,4}\) ?|0\d{2,4}(?: ?[/\-] ?| ))(?:\d{5,8}|\d{3,4}(?:[ \-]\d{2,4}){1,3})"  # 030 12345678, 020 7946 0958
+             r"|[2-9]\d\d \d{3} \d{4}"  # 555 123 4567
+             r"|[6-9]\d\d(?: \d{3}){2}|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d"  # 612 345 678, 612 34 56 78, 91 123 45 67
+             r")(?!\d)(?![ .,\-]\d+(?!\w))(?! ?(?:[$€£%]|(?i:euros?|dollars?|pesos|people|habitants|habitantes|personas|personnes|einwohner|km|kg)(?!\p{L})))")
+
 #: What counts as personal data, in the order in which patterns are tried, each
 #: from the start of a word on: that keeps the search cheap.
 PATTERNS = {
@@ -30,8 +63,11 @@ PATTERNS = {
     "account": r"(?:\d{13,19}|(?:\d{4}[ \-]){3}\d{4}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}[A-Z0-9]{11,30})(?![A-Za-z0-9])",
     "address": rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\d)(?!\.\d)",
     "phone": r"(?:\+\d{1,3}[ .\-]?)?\(\d{3}\)[ .\-]?\d{3}[ .\-]\d{4}(?!\d)|(?<![.\-])\d{3}[.\-]\d{3}[.\-]\d{4}(?!\d)"
-             r"|\+\d{9,15}(?!\d)|\+\d{1,3}(?:[ .\-]\d{2,8}){2,5}(?!\d)",
-    "name": rf"(?:{'|'.join(t for own in TITLES.values() for t in own)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+             r"|\+\d{9,15}(?!\d)|\+\d{1,3}(?:[ .\-]\d{2,8}){2,5}(?!\d)"
+             # +33 6 12 34 56 78, +49 (0)30 1234567
+             r"|\+(?=(?:[ .()/\-]{0,3}\d){8})\d{1,3} ?(?:\(0\) ?)?\d{1,8}(?:[ .\-/]\d{2,8}){1,5}(?!\d)"
+             rf"|(?=[(\d]){_NATIONAL}",
+    "name": rf"(?:(?=\p{{Lu}})(?:{_TITLED}{_NO_NAME}(?:{_NAME} )?{_FAMILY}|{_KNOWN})|{_INTRODUCED}(?:{_NAME} )?{_FAMILY})(?!\p{{L}})",
 }
 ANY = rf"(?<![A-Za-z0-9])(?:{'|'.join(PATTERNS.values())})"
 NAMES = rf"(?<![A-Za-z0-9])(?:{PATTERNS['name']})"
@@ -73,16 +109,17 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     card = F.when(digits(entity), F.concat(stem, F.element_at(F.filter(
         F.array(*[F.lit(str(i)) for i in range(10)]), lambda d: digits(F.concat(stem, d))), 1))).otherwise(account)
     address = F.concat_ws(".", *[(number(i, 254) + 1).cast("string") for i in range(4)])
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0)
+    country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=\D)|\(?0)", 0)
     phone = F.concat(country, _drawn(seed, F.substring(entity, F.length(country) + 1, F.length(entity)), _PLAIN))
-    words = F.split(entity, " ")
-    women = entity.rlike(f"^(?:{'|'.join(TITLES['female'])})\\b")
+    before = F.regexp_extract(entity, f"^(?:{_TITLED}|{_INTRODUCED})", 0)
+    called = F.substring(entity, F.length(before) + 1, F.length(entity))
+    women = entity.rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES['female'] + KNOWN_NAMES['female'])})(?!\p{{L}})")
     given = F.when(women, F.element_at(F.array(*map(F.lit, GIVEN_NAMES["female"])), (number(0, 12) + 1).cast("int"))) \
         .otherwise(F.element_at(F.array(*map(F.lit, GIVEN_NAMES["male"])), (number(0, 12) + 1).cast("int")))
     # The family name depends on itself alone, so that it is the same with and without a given name.
-    family = F.element_at(words, -1)
-    name = F.concat_ws(" ", F.element_at(words, 1), F.when(F.size(words) > 2, given),
-                       _drawn(F.xxhash64(F.lit(key), family, attempt), family, _SPOKEN))
+    family = F.element_at(F.split(called, " "), -1)
+    name = F.concat(before, F.when(called.rlike(r"^\p{Lu}\S* "), F.concat(given, F.lit(" "))).otherwise(""),
+                    F.regexp_extract(called, r"(?:^| )((?:\p{Ll}+ )*)\S+$", 1), _drawn(F.xxhash64(F.lit(key), family, attempt), family, _SPOKEN))
     chosen = F.when(kind == "email", email).when(kind == "secret", secret).when(kind == "address", address)
     return chosen.when(kind == "phone", phone).when(kind == "name", name).otherwise(
         F.when(entity.rlike(r"^[\d \-]{13,}$"), card).otherwise(account))
@@ -110,7 +147,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``replaced``, the number of places.
 
     Finds e-mail and network addresses, phone, card and account numbers,
-    passwords and access keys, and names after a title (:data:`PATTERNS`).
+    passwords and access keys, and names after a title, an introduction or a
+    common given name (:data:`PATTERNS`).
     Equal entities get equal surrogates throughout, different ones different
     ones. Texts without any, null and empty ones included, stay as they are.
     ``docs`` needs a doc_id, which may be null or repeated; all columns are
