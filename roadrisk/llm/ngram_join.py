@@ -233,7 +233,8 @@ def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
         for batch in batches:
             links = []
             for row, (a, b) in enumerate(zip(batch["a"].to_pylist(), batch["b"].to_pylist())):
-                if held[0] != b:  # rows come in order of b
+                # Rows come in order of b; where ids repeat, a text of another set may stand among them.
+                if held[0] != b or set_key(held[1].grams) != b:
                     held = b, _Profile(b, next(shingles(batch["text_b"].slice(row, 1), size)))
                 one = _Profile(a, next(shingles(batch["text_a"].slice(row, 1), size)))
                 if set_key(one.grams) == a and set_key(held[1].grams) == b and held[1].similar(one, percent):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm.automaton import SuffixAutomaton
 from roadrisk.llm.fingerprints import compare_with_edits, hashes, positions, winnow
 from roadrisk.llm.licences import PHRASES, scan_licences
-from roadrisk.llm.ngram_join import connecting_links, similar_groups
+from roadrisk.llm.ngram_join import connecting_links, set_key, shingles, similar_groups, verify
 from roadrisk.llm.repeats import remove_repeats
 from roadrisk.llm.words import ALPHANUMERIC, FOLDED_BYTES, words
 
@@ -64,6 +64,16 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in found) == [(0, 36, 3), (3, 1, 3), (3, 36, 3), (3, 36, 3), (5, 37, 3)]
 
 
+def test_links_are_found_among_other_texts_of_the_same_id(spark):
+    a = " ".join(f"w{i}" for i in range(40))
+    b = a + " end"
+    key = lambda text: int(set_key(np.unique(next(shingles(pa.array([text]), 5)))))
+    texts = [(key(a), a), (key(b), "another text"), (key(b), b), (key(b), "a third text")]
+    pairs = spark.createDataFrame([(key(a), key(b))], "a long, b long")
+    found = verify(pairs, spark.createDataFrame(texts, "key long, text string").coalesce(1), 5, 80).collect()
+    assert {tuple(r) for r in found} == {(key(a), key(b))}
+
+
 def test_connecting_links_join_what_is_similar():
     rng = np.random.default_rng(1)
     base = rng.choice(10_000, 100, replace=False).astype(np.uint64)
