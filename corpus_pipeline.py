@@ -22,10 +22,22 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest doc_id."""
-    groups = ngram_join.similar_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates, the one with the smallest doc_id; one without only if no other has any.
+
+    Rows are told apart by doc_id and text, as ids may be missing or repeated.
+    Texts without words are in no group and stay.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    counted = groups.groupBy(F.col("doc_id").alias("_row"), "component_id").agg(F.count("*").alias("n"))
+    members = written(counted.join(rows.select("_row", "doc_id").distinct(), "_row"), "group_members")
+    first = members.groupBy("component_id").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    kept = rows.join(members.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti")
+    # Equal rows that share their doc_id, too, are rare; only they are brought together.
+    equal = members.where("n > 1").select("_row")
+    if not equal.isEmpty():
+        kept = kept.join(equal, "_row", "left_anti").unionByName(kept.join(equal, "_row").dropDuplicates(["_row"]))
+    return kept.select(docs.columns)
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
