@@ -16,13 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents of each kind that a model learns from, half of them for the dictionaries.
 EXAMPLES = 4_000
-#: Characters of each that go into a dictionary's samples.
-SAMPLE_CHARS = 20_000
+#: Characters of each that go into a dictionary's samples, in so many pieces from all of the text.
+SAMPLE_CHARS, SAMPLE_PIECES = 20_000, 10
+#: Bytes that are compressed at a time. In longer pieces a text would soon serve as its own dictionary.
+PIECE_BYTES = 2048
 DICTIONARY_BYTES, LEVEL = 4096, 3
 
 _KINDS = bytearray(b"a" * 256)
@@ -37,6 +39,18 @@ def _views(text: str | None) -> tuple[bytes, bytes]:
     return own, own.translate(_KINDS)
 
 
+def _sample(text: Column) -> Column:
+    """The text, or evenly spread pieces of a long one."""
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda i: F.substring(
+        text, (i * ((F.char_length(text) - size) / (SAMPLE_PIECES - 1)) + 1).cast("int"), F.lit(size)))
+    return F.when(F.char_length(text) > SAMPLE_CHARS, F.array_join(pieces, "")).otherwise(text)
+
+
+def _compressed(compressor: zstandard.ZstdCompressor, view: bytes) -> int:
+    return sum(len(compressor.compress(view[i:i + PIECE_BYTES])) for i in range(0, max(1, len(view)), PIECE_BYTES))
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     pieces = [s[i:i + 2000] for s in samples for i in range(0, len(s), 2000)]
     try:
@@ -53,7 +67,7 @@ class CompressionFeatures:
 
     @classmethod
     def learn(cls, bad: list[str], good: list[str]) -> CompressionFeatures:
-        views = [[_views(t[:SAMPLE_CHARS]) for t in texts if t] for texts in (bad, good)]
+        views = [[_views(t) for t in texts if t] for texts in (bad, good)]
         return cls([tuple(_dictionary([v[i] for v in own]) for own in views) for i in range(2)])
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
@@ -67,7 +81,7 @@ class CompressionFeatures:
         rows = np.empty((len(texts), 4))
         for i, text in enumerate(texts):
             for k, (view, (bad, good)) in enumerate(zip(_views(text), pairs)):
-                a, b, size = len(bad.compress(view)), len(good.compress(view)), len(view) + 20
+                a, b, size = _compressed(bad, view), _compressed(good, view), len(view) + 20
                 rows[i, k], rows[i, k + 2] = (a - b) / size, np.log(min(a, b) / size)
         return rows
 
@@ -129,7 +143,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         chosen = some if chosen is None else chosen.unionByName(some)
     # The sample's size is bounded, so documents needn't be moved to find it.
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("half", F.crc32(F.col("doc_id").cast("string")) % 2)
-    taught = examples.where("half = 0").select("quality", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
+    taught = examples.where("half = 0").select("quality", _sample(F.col("text")).alias("text")).collect()
     texts = [[r["text"] for r in taught if r["quality"] == q and r["text"]] for q in (0, 1)]
     if all(texts):
         features = CompressionFeatures.learn(*texts)
