@@ -3,7 +3,7 @@
 from roadrisk.functions.clock import (
     at_fixed_offset, clock_12h_to_time, combine_date_time, days_in_month, hour_bucket,
     local_to_utc, month_name, month_number, parse_date_parts, parse_utc_text, utc_to_local,
-    year_month_text,
+    wall_clock_seconds, year_month_text,
 )
 from roadrisk.functions.numbers import (
     bucket_duration, floor_div, fraction_of, keep_above_or_zero, leading_number, number,
@@ -17,5 +17,5 @@ __all__ = [
     "keep_above_or_zero", "leading_number", "local_to_utc", "month_name", "month_number",
     "number", "parse_date_parts", "parse_utc_text", "percent_2dp", "percent_of",
     "series_item", "series_label", "series_value", "trunc_div", "truncate_to_int", "utc_to_local",
-    "whole_number", "year_month_text", "zero_if_null",
+    "wall_clock_seconds", "whole_number", "year_month_text", "zero_if_null",
 ]

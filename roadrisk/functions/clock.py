@@ -100,6 +100,12 @@ def hour_bucket(wall_clock: Column) -> Column:
     return F.get(truncated, 0)
 
 
+def wall_clock_seconds(wall_clock: Column) -> Column:
+    """Seconds from 1970 to a wall clock, as a number that sorts like it."""
+    return (F.unix_date(F.to_date(wall_clock)).cast("long") * 86_400 + F.hour(wall_clock) * 3_600
+            + F.minute(wall_clock) * 60 + F.second(wall_clock))
+
+
 def at_fixed_offset(wall_clock: Column, offset: str = "-05:00") -> Column:
     """The instant (``timestamp``) that a wall clock denotes at a fixed UTC offset."""
     return F.try_make_timestamp(

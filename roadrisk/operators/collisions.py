@@ -38,8 +38,9 @@ def normalize_collisions(raw: DataFrame) -> DataFrame:
 
 
 def injured_total(columns=INJURED) -> Column:
-    """Sum of the three road-user injured counts, NULL as 0."""
-    return sum((zero_if_null(F.col(c)) for c in columns[1:]), zero_if_null(F.col(columns[0])))
+    """Sum of the three road-user injured counts, NULL as 0; 64 bits, so that absurd counts can't overflow."""
+    first, *others = [zero_if_null(F.col(c)).cast("long") for c in columns]
+    return sum(others, first)
 
 
 def killed_total(columns=KILLED) -> Column:

@@ -4,6 +4,8 @@ from roadrisk.streaming.jobs import (
     collision_join_stream, hourly_weather_stream, monthly_counts_stream, read_feed, upsert_partitions,
     weather_ingest_stream,
 )
+from roadrisk.streaming.month_report import collision_places_stream, month_report_stream, read_month_report
 
-__all__ = ["collision_join_stream", "hourly_weather_stream", "monthly_counts_stream", "read_feed",
+__all__ = ["collision_join_stream", "collision_places_stream", "hourly_weather_stream", "month_report_stream",
+           "monthly_counts_stream", "read_feed", "read_month_report",
            "upsert_partitions", "weather_ingest_stream"]

@@ -36,7 +36,8 @@ def read_feed(spark: SparkSession, source_path: str, schema, files_per_batch: in
     return reader.parquet(source_path)
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start_query(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream, which ends after the files that are there if ``available_now``."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -49,7 +50,7 @@ def weather_ingest_stream(spark: SparkSession, source_path: str, stations: DataF
     flagged = normalize_weather(read_feed(spark, source_path, RAW_OBSERVATIONS, files_per_batch), stations)
     writer = (flagged.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint_path))
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def collision_join_stream(spark: SparkSession, source_path: str, hourly: DataFrame, table_path: str,
@@ -65,7 +66,7 @@ def collision_join_stream(spark: SparkSession, source_path: str, hourly: DataFra
     facts = join_weather_by_hour(collisions, hourly)
     writer = (facts.writeStream.format("parquet").outputMode("append").partitionBy("year")
               .option("path", table_path).option("checkpointLocation", checkpoint_path))
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def upsert_partitions(spark: SparkSession, changed: DataFrame, table_path: str, keys, partition_col: str,
@@ -110,7 +111,7 @@ def monthly_counts_stream(spark: SparkSession, source_path: str, hourly: DataFra
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
               .foreachBatch(_merge_batches(spark, table_path, f"{checkpoint_path}/_merges",
                                            ("year", "month", "segment"), "year")))
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def hourly_weather_stream(spark: SparkSession, source_path: str, stations: DataFrame, table_path: str,
@@ -134,4 +135,4 @@ def hourly_weather_stream(spark: SparkSession, source_path: str, stations: DataF
     writer = (hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
               .foreachBatch(_merge_batches(spark, table_path, f"{checkpoint_path}/_merges",
                                            ("station_id", "local_hour"), "year_month")))
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
