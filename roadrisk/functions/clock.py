@@ -77,6 +77,18 @@ def clock_12h_to_time(day: Column, text: Column) -> Column:
     return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0))
 
 
+# US date and 12-hour clock text with seconds, such as 5/31/2015 1:51:09 PM.
+_US_TIMESTAMP = r"^\s*(\d{1,2}/\d{1,2}/\d{4})\s+(\d{1,2}:\d{2}):(\d{2})\s*([AaPp][Mm])\s*$"
+
+
+def parse_us_timestamp(text: Column) -> Column:
+    """Wall clock of ``M/d/yyyy h:mm:ss AM`` text; NULL when unparsable or impossible."""
+    date, clock, second, half = [F.regexp_extract(text, _US_TIMESTAMP, i) for i in range(1, 5)]
+    day = F.try_make_timestamp_ntz(*parse_date_parts(date), F.lit(0), F.lit(0), F.lit(0))
+    minute = clock_12h_to_time(day, F.concat_ws(" ", clock, half))
+    return F.when(_int(second) < 60, minute + F.make_dt_interval(secs=_int(second)))
+
+
 def utc_to_local(utc_wall_clock: Column, zone: Column | str) -> Column:
     """UTC wall clock to the wall clock of ``zone`` (an IANA name), daylight saving included."""
     zone_col = F.lit(zone) if isinstance(zone, str) else zone

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import fraction_of
-from roadrisk.operators.segments import FLAGS
+from roadrisk.operators.segments import FLAGS, segment_predicates
 
 
 def _unpivot_flags(df: DataFrame, keys, total_col: str, flagged_fmt: str, flagged_name: str) -> DataFrame:
@@ -68,3 +68,36 @@ def overrepresentation_summary(comparison: DataFrame) -> DataFrame:
     return (comparison.groupBy("station_id", "condition")
             .agg(F.count(F.lit(1)).alias("months_compared"), F.count_if("exceeds").alias("months_exceeding"))
             .withColumn("exceed_share", fraction_of(F.col("months_exceeding"), F.col("months_compared"))))
+
+
+#: Conditions that have a risk: the five flags, and any of them.
+RISK_CONDITIONS = (*FLAGS, "inclement")
+
+
+def condition_risk_ratio(hourly: DataFrame, collisions: DataFrame) -> DataFrame:
+    """How many times more often collisions happen per hour under a condition than without it.
+
+    ``collisions`` are joined facts. Every weather hour counts, also those without a collision. The crude ratio compares
+    all hours; the adjusted one compares hours of the same station, calendar month
+    and time of day and weighs them together (Mantel-Haenszel), so that a
+    condition isn't blamed for the traffic of the hours it favours.
+    """
+    counted = collisions.groupBy("station_id", "local_hour").agg(F.count("*").alias("n"))
+    hours = hourly.select("station_id", "local_hour", *FLAGS).join(counted, ["station_id", "local_hour"], "left")
+    n = F.coalesce("n", F.lit(0))
+    under = segment_predicates(RISK_CONDITIONS)
+    like = hours.groupBy("station_id", F.month("local_hour").alias("month"), F.hour("local_hour").alias("hour")).agg(*[
+        total.alias(f"{name}_{what}") for name, flag in under.items() for what, total in (
+            ("h1", F.count_if(flag)), ("h0", F.count_if(~flag)),
+            ("c1", F.sum(F.when(flag, n).otherwise(0))), ("c0", F.sum(F.when(~flag, n).otherwise(0))))])
+    rows = F.array(*[F.struct(F.lit(name).alias("condition"), *[F.col(f"{name}_{what}").alias(what) for what in ("h1", "h0", "c1", "c0")])
+                     for name in under])
+    h1, h0, c1, c0 = (F.col(what) for what in ("h1", "h0", "c1", "c0"))
+    sums = like.select(F.inline(rows)).groupBy("condition").agg(
+        F.sum(h1).alias("flagged_hours"), F.sum(h0).alias("other_hours"),
+        F.sum(c1).alias("flagged_collisions"), F.sum(c0).alias("other_collisions"),
+        F.sum(c1 * h0 / (h1 + h0)).alias("_flagged"), F.sum(c0 * h1 / (h1 + h0)).alias("_other"))
+    rate = lambda side: fraction_of(F.col(f"{side}_collisions"), F.col(f"{side}_hours"))
+    return sums.select("condition", "flagged_hours", "other_hours", "flagged_collisions", "other_collisions",
+                       F.try_divide(rate("flagged"), rate("other")).alias("crude_ratio"),
+                       F.try_divide("_flagged", "_other").alias("adjusted_ratio"))

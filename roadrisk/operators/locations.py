@@ -8,7 +8,7 @@ a few are very busy -- which hash aggregation absorbs with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import percent_of
@@ -89,3 +89,35 @@ def location_cardinality(facts: DataFrame) -> DataFrame:
     labels = F.count_distinct("location") + F.max(F.col("location").isNull().cast("int"))
     return places.agg(F.coalesce(labels, F.lit(0)).cast("long").alias("distinct_labels"),
                       F.count(F.lit(1)).alias("distinct_places"))
+
+
+def _street(name: str) -> Column:
+    """A street's name as compared: lower case, without spaces around it; NULL if nothing is left."""
+    return F.nullif(F.lower(F.trim(name)), F.lit(""))
+
+
+def fill_coordinates(collisions: DataFrame) -> DataFrame:
+    """Every row that lacks coordinates, with the most frequent ones of its street crossing.
+
+    A crossing is a station's pair of street names in any order, case and
+    padding. ``support`` says how many rows have the chosen pair; ties go to the
+    smaller latitude, then longitude. Where no row of the crossing has
+    coordinates, or a street is unnamed, they stay NULL and ``support`` is 0.
+    Coordinates are counted before they move, so a busy crossing ships few rows.
+    """
+    on, cross = _street("on_street"), _street("cross_street")
+    rows = collisions.select("collision_id", "loaded_at", "station_id", "latitude", "longitude",
+                             F.when(on.isNotNull() & cross.isNotNull(), F.least(on, cross)).alias("street"),
+                             F.greatest(on, cross).alias("crossing"))
+    pairs = (rows.where(is_geocoded() & F.col("longitude").isNotNull() & F.col("street").isNotNull())
+             .groupBy("station_id", "street", "crossing", "latitude", "longitude").agg(F.count("*").alias("support")))
+    best = pairs.groupBy("station_id", "street", "crossing").agg(
+        F.min(F.struct((-F.col("support")).alias("rarity"), "latitude", "longitude")).alias("best"))
+    lacking = rows.where(~F.coalesce(is_geocoded(), F.lit(False))).drop("latitude", "longitude")
+    # Rows without a crossing match nothing; numbers for names spread them over the tasks of the join.
+    spread = lacking.withColumns({
+        "street": F.coalesce("street", F.xxhash64("collision_id").cast("string")),
+        "crossing": F.when(F.col("street").isNotNull(), F.col("crossing")).otherwise("")})
+    return spread.join(best, ["station_id", "street", "crossing"], "left").select(
+        "collision_id", "loaded_at", "station_id", "best.latitude", "best.longitude",
+        F.coalesce(-F.col("best.rarity"), F.lit(0)).cast("long").alias("support"))

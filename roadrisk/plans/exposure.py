@@ -48,6 +48,11 @@ def join_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("match_pct", F.try_divide(F.col("joined").cast("double"), F.col("collisions")) * 100.0))
 
 
+def condition_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per condition, collisions per hour under it against those without it, comparing like hours."""
+    return E.condition_risk_ratio(hourly_weather_table(spark, data_dir), joined_facts(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for each query above; see ``pipeline.PIPELINE_CTES_SQL``.
 _CONDITIONS = "(VALUES ('rain'), ('snow'), ('windy'), ('low_visibility'), ('freezing')) c(condition)"
 _FLAG_OF = ("CASE c.condition WHEN 'rain' THEN {t}.rain WHEN 'snow' THEN {t}.snow WHEN 'windy' THEN {t}.windy "
@@ -85,3 +90,26 @@ SELECT c.station_id, c.year, c.month, CAST(count(*) AS BIGINT) AS collisions,
 FROM norm_collisions_y c LEFT JOIN hourly h
   ON c.station_id = h.station_id AND date_trunc('hour', c.occurred_at) = h.local_hour
 WHERE c.occurred_at IS NOT NULL GROUP BY ALL""")
+CONDITION_RISK_RATIO_SQL = pipeline_sql("""
+, hours AS (
+  SELECT h.station_id, month(h.local_hour) AS m, hour(h.local_hour) AS hh, c.condition,
+    CASE c.condition WHEN 'rain' THEN h.rain WHEN 'snow' THEN h.snow WHEN 'windy' THEN h.windy
+      WHEN 'low_visibility' THEN h.low_visibility WHEN 'freezing' THEN h.freezing
+      ELSE h.rain OR h.snow OR h.windy OR h.low_visibility OR h.freezing END AS under,
+    (SELECT count(*) FROM facts f WHERE f.station_id = h.station_id AND f.local_hour = h.local_hour) AS n
+  FROM hourly h, (VALUES ('rain'), ('snow'), ('windy'), ('low_visibility'), ('freezing'), ('inclement')) c(condition)
+),
+like_hours AS (
+  SELECT condition, count_if(under) AS h1, count_if(NOT under) AS h0,
+    coalesce(sum(n) FILTER (under), 0) AS c1, coalesce(sum(n) FILTER (NOT under), 0) AS c0
+  FROM hours GROUP BY condition, station_id, m, hh
+),
+totals AS (
+  SELECT condition, sum(h1) AS h1, sum(h0) AS h0, sum(c1) AS c1, sum(c0) AS c0,
+    sum(c1 * h0 / (h1 + h0)) AS a1, sum(c0 * h1 / (h1 + h0)) AS a0
+  FROM like_hours GROUP BY condition
+)
+SELECT condition, CAST(h1 AS BIGINT) AS flagged_hours, CAST(h0 AS BIGINT) AS other_hours, CAST(c1 AS BIGINT) AS flagged_collisions,
+  CAST(c0 AS BIGINT) AS other_collisions, CASE WHEN h1 > 0 AND h0 > 0 AND c0 > 0 THEN (c1 / h1) / (c0 / h0) END AS crude_ratio,
+  CASE WHEN a0 <> 0 THEN a1 / a0 END AS adjusted_ratio
+FROM totals""")
