@@ -24,8 +24,8 @@ def whole_number(text: Column) -> Column:
 
 
 def leading_number(text: Column) -> Column:
-    """The first decimal number inside text with units (``54.0 °F`` -> 54.0), else NULL."""
-    return F.regexp_extract(text, r"(-?\d+(?:\.\d+)?)", 1).try_cast("double")
+    """The decimal number that text with units begins with (``54.0 °F`` -> 54.0), else NULL."""
+    return F.regexp_extract(text, r"^\s*([-+]?(?:\d+(?:\.\d*)?|\.\d+))", 1).try_cast("double")
 
 
 def zero_if_null(value: Column) -> Column:

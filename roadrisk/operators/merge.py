@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions import floor_div
+from roadrisk.sinks.snapshots import folder_names, is_marked_complete, mark_complete, newest_snapshot, next_version
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,8 +27,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has finished; Spark marks that with a file."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """Whether a write to ``path`` has finished, by this package's marker or Spark's own, which some clusters switch off."""
+    return is_marked_complete(spark, path) or path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def publish(df: DataFrame, path: str) -> None:
@@ -39,9 +40,11 @@ def publish(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     if path_exists(spark, path):
         df.write.mode("append").parquet(path)
+        mark_complete(spark, path)
         return
     draft = f"{path.rstrip('/')}-{uuid.uuid4().hex}"
     df.write.parquet(draft)
+    mark_complete(spark, draft)
     jvm = spark.sparkContext._jvm
     source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
     if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
@@ -57,10 +60,27 @@ def swap_partitions(spark: SparkSession, staging_path: str, table_path: str, par
     """
     if not is_complete(spark, staging_path):
         merged().write.mode("overwrite").parquet(staging_path)
+        mark_complete(spark, staging_path)
     (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_path))
 
 
+def finish_last_merge(spark: SparkSession, merges_path: str, table_path: str, partition_col: str) -> None:
+    """Put the partitions of the newest complete merge in place if any of them is missing or older.
+
+    ``merges_path`` holds one staged merge per version. A job that was stopped
+    while it replaced partitions leaves some of them out; its staged rows are
+    whole, and no later merge can have changed them.
+    """
+    staged = newest_snapshot(spark, merges_path)
+    if staged is None:
+        return
+    expected = {f"{partition_col}={r[0]}" for r in spark.read.parquet(staged).select(partition_col).distinct().collect()}
+    if not is_marked_complete(spark, f"{staged}/_placed") or expected - set(folder_names(spark, table_path)):
+        swap_partitions(spark, staged, table_path, partition_col, None)
+        mark_complete(spark, f"{staged}/_placed")
+
+
 def insert_missing(spark: SparkSession, table_path: str, candidates: DataFrame, keys, staging_path: str,
                    table_columns) -> DataFrame:
     """Append the rows of ``candidates`` whose ``keys`` are absent from the table.
@@ -115,5 +135,17 @@ def upsert_latest_versions(spark: SparkSession, table_path: str, batch: DataFram
     swap_partitions(spark, staging_path, table_path, "id_block", merged)
 
 
+def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame, name: str) -> None:
+    """Merge a named delivery into the current-version table; safe to run again after a stop, in any order.
+
+    The merges are staged in a folder beside the table, the newest of which must stay.
+    """
+    merges = f"{table_path.rstrip('/')}-merges"
+    finish_last_merge(spark, merges, table_path, "id_block")
+    staging = next_version(spark, merges)
+    upsert_latest_versions(spark, table_path, delivery, staging, batch_id=name)
+    mark_complete(spark, f"{staging}/_placed")
+
+
 def read_latest_versions(spark: SparkSession, table_path: str, fields=VERSION_FIELDS) -> DataFrame:
     return spark.read.parquet(table_path).select("collision_id", *fields, "loaded_at", "versions")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions import clock_12h_to_time, leading_number, local_to_utc
 from roadrisk.operators.merge import insert_missing, is_complete, publish
-from roadrisk.operators.weather import FLAGGED_COLUMNS, add_flags, normalize_weather
+from roadrisk.operators.stored_reports import first_reports, page_rows, payload_lines
+from roadrisk.operators.weather import FLAGGED_COLUMNS
 from roadrisk.plans.pipeline import flagged_weather
 from roadrisk.session import fresh_path
 from roadrisk.sources import parse_observation_tables, read_table
@@ -27,13 +27,7 @@ def _weather_table(spark: SparkSession, data_dir: str, table_path: str | None) -
 def payload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, flagged reports from stored comma-form downloads, one per (station, UTC time):
     the line of the smallest page id, then line number."""
-    pages = read_table(spark, data_dir, "weather_pages")
-    lines = (stored_payloads.parse_daily_payloads(pages)
-             .join(pages.select("page_id", F.col("fetched_at").alias("loaded_at")), "page_id"))
-    typed = normalize_weather(lines, read_table(spark, data_dir, "stations"), keep=("page_id", "line"))
-    first = F.min(F.struct("page_id", "line", *[c for c in typed.columns if c not in ("page_id", "line")]))
-    return (typed.groupBy("station_id", "observed_utc").agg(first.alias("_r"))
-            .select(*[F.col(f"_r.{c}").alias(c) for c in (*FLAGGED_COLUMNS, "page_id")]))
+    return first_reports(payload_lines(read_table(spark, data_dir, "weather_pages"), read_table(spark, data_dir, "stations")))
 
 
 def backfill_weather(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -48,38 +42,9 @@ def backfill_weather(spark: SparkSession, data_dir: str, table_path: str | None
     return staged.select(*BACKFILL_COLUMNS)
 
 
-def _text_or_null(c):
-    return F.when(F.col(c).isin("", "-", "N/A"), F.lit(None)).otherwise(F.col(c))
-
-
 def page_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, flagged reports from stored web pages. Pages carry local times only, so the
-    UTC time is derived from the station's zone; one report per (station, UTC time)."""
-    pages = read_table(spark, data_dir, "weather_pages")
-    cells = parse_observation_tables(pages).join(
-        pages.select("page_id", F.col("fetched_at").alias("loaded_at")), "page_id")
-    zones = read_table(spark, data_dir, "stations").select("station_id", "time_zone")
-    local = clock_12h_to_time(F.col("page_date"), F.col("time_text"))
-    typed = cells.join(zones, "station_id").select(
-        "station_id", "page_id", "row_number", "loaded_at", local.alias("observed_local"),
-        local_to_utc(local, F.col("time_zone")).alias("observed_utc"),
-        F.col("time_text").alias("clock_text"),
-        leading_number(F.col("temperature")).alias("temperature_f"),
-        leading_number(F.col("dew_point")).alias("dew_point_f"),
-        leading_number(F.col("humidity")).alias("humidity"),
-        leading_number(F.col("pressure")).alias("pressure_in"),
-        leading_number(F.col("visibility")).alias("visibility_mi"),
-        _text_or_null("wind_direction").alias("wind_direction"),
-        leading_number(F.col("wind_speed")).alias("wind_mph"),
-        leading_number(F.col("gust_speed")).alias("gust_mph"),
-        leading_number(F.col("precipitation")).alias("precipitation_in"),
-        _text_or_null("events").alias("events"), _text_or_null("conditions").alias("conditions"),
-        F.lit(None).cast("int").alias("wind_degrees"),
-    ).where(F.col("observed_utc").isNotNull())
-    flagged = add_flags(typed)
-    first = F.min(F.struct("page_id", "row_number", *FLAGGED_COLUMNS))
-    return (flagged.groupBy("station_id", "observed_utc").agg(first.alias("_r"))
-            .select(*[F.col(f"_r.{c}").alias(c) for c in (*FLAGGED_COLUMNS, "page_id", "row_number")]))
+    """Typed, flagged reports from stored web pages, one per (station, UTC time)."""
+    return first_reports(page_rows(read_table(spark, data_dir, "weather_pages"), read_table(spark, data_dir, "stations")))
 
 
 def backfill_from_pages(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -87,7 +52,7 @@ def backfill_from_pages(spark: SparkSession, data_dir: str, table_path: str | No
     table = _weather_table(spark, data_dir, table_path)
     staged = insert_missing(spark, table, page_reports(spark, data_dir), ("station_id", "observed_utc"),
                             fresh_path(spark, "staging"), FLAGGED_COLUMNS)
-    return staged.select(*BACKFILL_COLUMNS, "row_number")
+    return staged.select(*BACKFILL_COLUMNS, F.col("position").alias("row_number"))
 
 
 def parse_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators.collisions import NORMALIZED_COLUMNS, normalize_collisions
-from roadrisk.operators.merge import read_latest_versions, upsert_latest_versions
+from roadrisk.operators.merge import merge_delivery, read_latest_versions
 from roadrisk.operators.weather import FLAGGED_COLUMNS
 from roadrisk.plans.pipeline import (
     FACT_COLUMNS, flagged_weather, hourly_weather_table, joined_facts, normalized_collisions, pipeline_sql,
@@ -66,10 +66,15 @@ def join_collisions_weather(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.schema(facts.schema).parquet(out).select(*FACT_COLUMNS)
 
 
-def latest_collision_versions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the delivered collision records into the current-version table and return it."""
+def latest_collision_versions(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                              delivery: str | None = None) -> DataFrame:
+    """Merge the delivered collision records into the current-version table and return it.
+
+    ``delivery`` names what is merged, by default after its folder: merging the
+    same delivery again changes nothing, and finishes what a stopped run began.
+    """
     table = table_path or fresh_path(spark, "collisions_current")
-    upsert_latest_versions(spark, table, normalized_collisions(spark, data_dir), fresh_path(spark, "staging"))
+    merge_delivery(spark, table, normalized_collisions(spark, data_dir), delivery or data_dir.rstrip("/"))
     return read_latest_versions(spark, table)
 
 

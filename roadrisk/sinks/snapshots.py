@@ -31,13 +31,20 @@ def is_marked_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in ``path``; none if it doesn't exist."""
+    folder, files = _hadoop(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of all versions, complete or not, in ascending order."""
-    folder, files = _hadoop(spark, path)
-    if not files.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    return sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
+    return sorted(int(name.removeprefix("version-")) for name in folder_names(spark, path) if name.startswith("version-"))
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder for the version after all that were begun in ``path``."""
+    return f"{path.rstrip('/')}/version-{max(_versions(spark, path), default=-1) + 1:010d}"
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by=(), number: int | None = None) -> str:
@@ -47,9 +54,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by=(), number: int | None
     exists, so a batch that is repeated after a stop changes nothing.
     """
     spark = df.sparkSession
-    if number is None:
-        number = max(_versions(spark, path), default=-1) + 1
-    folder = f"{path.rstrip('/')}/version-{number:010d}"
+    folder = next_version(spark, path) if number is None else f"{path.rstrip('/')}/version-{number:010d}"
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

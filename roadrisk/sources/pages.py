@@ -33,21 +33,21 @@ def _cell_text(cell):
 
 
 def parse_observation_tables(pages: DataFrame, html_col: str = "body",
-                             table_id: str = "obsTable") -> DataFrame:
-    """One row per table row after the header: page keys, ``row_number`` and 12 cell texts."""
+                             table_id: str = "obsTable", keep=()) -> DataFrame:
+    """One row per table row after the header: page keys, ``row_number``, 12 cell texts and the page's ``keep`` columns."""
     table = F.regexp_extract(F.col(html_col), _table_pattern(table_id), 1)
     rows = (
         pages
         .where(F.col("body_format") == "html")
-        .select("page_id", "station_id", "page_date", table.alias("_table"))
+        .select("page_id", "station_id", "page_date", *keep, table.alias("_table"))
         .where(F.col("_table") != "")
-        .select("page_id", "station_id", "page_date",
+        .select("page_id", "station_id", "page_date", *keep,
                 F.posexplode(F.regexp_extract_all(F.col("_table"), F.lit(_ROW), 1)).alias("row_number", "_row"))
         .where(F.col("row_number") >= 1)
-        .select("page_id", "station_id", "page_date", F.col("row_number").cast("int").alias("row_number"),
+        .select("page_id", "station_id", "page_date", *keep, F.col("row_number").cast("int").alias("row_number"),
                 F.transform(F.regexp_extract_all(F.col("_row"), F.lit(_CELL), 1), _cell_text).alias("_cells"))
     )
     return rows.select(
         "page_id", "station_id", "page_date", "row_number",
-        *[F.get(F.col("_cells"), i).alias(name) for i, name in enumerate(PAGE_CELLS)],
+        *[F.get(F.col("_cells"), i).alias(name) for i, name in enumerate(PAGE_CELLS)], *keep,
     )

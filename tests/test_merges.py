@@ -8,7 +8,11 @@ import shutil
 from pyspark.sql import functions as F
 
 from roadrisk.operators.merge import publish, read_latest_versions, upsert_latest_versions
+from roadrisk.plans.ingest import LATEST_COLLISION_VERSIONS_SQL, latest_collision_versions
+from roadrisk.sources import read_table
 from roadrisk.streaming.jobs import upsert_partitions
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import duck_for
 
 ROWS = [
     (1, dt.datetime(2015, 7, 4, 9, 5), 7, 0, 0, "Unspecified", dt.datetime(2015, 7, 5)),
@@ -73,3 +77,17 @@ def test_publish_fills_a_folder_that_a_stopped_writer_left(spark, tmp_path):
     for name in ("left", "new"):
         publish(spark.range(5), str(tmp_path / name))
         assert spark.read.parquet(str(tmp_path / name)).agg(F.sum("id")).first()[0] == 10
+
+
+def test_current_versions_survive_a_stop_and_repeated_deliveries(spark, tmp_path, sf001_dir):
+    """Two deliveries are merged; blocks of the table get lost; running either again restores every key and count."""
+    raw, table = read_table(spark, sf001_dir, "collisions"), str(tmp_path / "table")
+    folders = [str(tmp_path / name) for name in ("monday", "tuesday")]
+    for i, folder in enumerate(folders):
+        raw.where(F.pmod(F.xxhash64("collision_id", "loaded_at"), F.lit(2)) == i).write.parquet(f"{folder}/collisions.parquet")
+        latest_collision_versions(spark, folder, table)
+    expected = duck_rows(duck_for(sf001_dir), LATEST_COLLISION_VERSIONS_SQL)
+    assert_same_rows(spark_rows(read_latest_versions(spark, table)), expected)
+    for folder in reversed(folders):
+        shutil.rmtree(next((tmp_path / "table").glob("id_block=*")))
+        assert_same_rows(spark_rows(latest_collision_versions(spark, folder, table)), expected)
