@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions import series_label, series_value, month_number, year_month_text
-from roadrisk.operators import locations as L
+from roadrisk.functions import fraction_of, month_name, month_number, series_label, series_value, year_month_text
+from roadrisk.operators import locations as L, statistics as S
 from roadrisk.operators.reports import build_year_reports, read_year_reports as read_reports, write_year_reports
 from roadrisk.operators.segments import FLAGS, SEGMENTS, is_geocoded, segment_predicates, with_segments
 from roadrisk.operators.statistics import monthly_measures
-from roadrisk.plans.pipeline import joined_facts, pipeline_sql
+from roadrisk.plans.pipeline import flagged_weather, joined_facts, pipeline_sql
 from roadrisk.session import fresh_path
 from roadrisk.sinks import read_back, write_by_year, write_csv, write_layers, write_single_csv
+from roadrisk.sinks.nested import read_documents, write_nested_json
 
 
 def export_facts_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,6 +149,42 @@ def monthly_share_rows(reports: DataFrame, conditions=FLAGS) -> DataFrame:
                         series_value(F.col("item")).alias("percent"))
 
 
+def condition_maps_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write weather prevalence and collision shares as two nested JSON documents, and read them back side by side.
+
+    ``weather`` maps year and month to the observations of all stations and, per
+    condition, their count and fraction; ``collisions`` maps year, condition and
+    month name to the percent of collisions. A month that only one document has
+    is NULL on the other side.
+    """
+    out = out_dir or fresh_path(spark, "condition_maps")
+    flagged = flagged_weather(spark, data_dir)
+    months = flagged.groupBy(F.year("observed_utc").alias("year"), F.month("observed_utc").alias("month")).agg(
+        F.count("*").alias("observations"), *[F.count_if(f).alias(f) for f in FLAGS])
+    prevalence = F.struct("observations", *[F.struct(
+        F.col(f).alias("count"), fraction_of(F.col(f), F.col("observations")).alias("fraction")).alias(f) for f in FLAGS])
+    write_nested_json(months, [F.col("year"), F.format_string("%02d", "month")], prevalence, f"{out}/weather")
+    shares = S.monthly_condition_share(monthly_measures(joined_facts(spark, data_dir))).where(F.col("segment").isin(*FLAGS))
+    write_nested_json(shares, [F.col("year"), F.col("segment"), month_name(F.col("month"))], F.col("share_pct"), f"{out}/collisions")
+    return read_condition_maps(spark, out)
+
+
+def read_condition_maps(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of year, month and condition from both documents that :func:`condition_maps_export` wrote."""
+    counts = ", ".join(f"{f}: struct<count: bigint, fraction: double>" for f in FLAGS)
+    weather = (read_documents(spark, f"{path}/weather", f"map<string, map<string, struct<observations: bigint, {counts}>>>")
+               .select(F.explode("document").alias("year", "months")).select("year", F.explode("months").alias("month", "found"))
+               .select(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "found.observations",
+                       F.inline(F.array(*[F.struct(F.lit(f).alias("condition"), F.col(f"found.{f}.count").alias("flagged"),
+                                                   F.col(f"found.{f}.fraction").alias("fraction")) for f in FLAGS]))))
+    collisions = (read_documents(spark, f"{path}/collisions", "map<string, map<string, map<string, double>>>")
+                  .select(F.explode("document").alias("year", "conditions")).select("year", F.explode("conditions").alias("condition", "months"))
+                  .select("year", "condition", F.explode("months").alias("month", "share_pct"))
+                  .select(F.col("year").cast("int").alias("year"), month_number(F.col("month")).alias("month"), "condition", "share_pct"))
+    return weather.join(collisions, ["year", "month", "condition"], "full").select(
+        "year", "month", "condition", "observations", "flagged", "fraction", "share_pct")
+
+
 # Reference SQL (DuckDB) for what each export writes; see ``pipeline.PIPELINE_CTES_SQL``.
 EXPORT_FACTS_BY_YEAR_SQL = pipeline_sql("SELECT year, CAST(count(*) AS BIGINT) AS rows FROM facts GROUP BY year")
 EXPORT_GEOCODED_BY_YEAR_SQL = pipeline_sql("""
@@ -181,3 +218,17 @@ READ_YEAR_REPORTS_SQL = pipeline_sql("""
 SELECT year, segment AS condition, month,
   CASE WHEN month_collisions <> 0 THEN ((20000 * collisions + month_collisions) // (2 * month_collisions)) / 100.0 END AS percent
 FROM measures_m WHERE segment NOT IN ('overall', 'inclement') AND month_collisions > 0""")
+CONDITION_MAPS_EXPORT_SQL = pipeline_sql("""
+, conditions AS (SELECT segment AS condition FROM segment_names WHERE segment NOT IN ('overall', 'inclement')),
+weather AS (
+  SELECT CAST(year(observed_utc) AS INTEGER) AS year, CAST(month(observed_utc) AS INTEGER) AS month, condition, count(*) AS observations,
+    count_if(CASE condition WHEN 'rain' THEN rain WHEN 'snow' THEN snow WHEN 'windy' THEN windy
+      WHEN 'low_visibility' THEN low_visibility ELSE freezing END) AS flagged
+  FROM flagged, conditions GROUP BY ALL
+),
+shares AS (
+  SELECT year, month, segment AS condition, ((20000 * collisions + month_collisions) // (2 * month_collisions)) / 100.0 AS share_pct
+  FROM measures_m WHERE segment IN (FROM conditions) AND month_collisions > 0
+)
+SELECT year, month, condition, observations, flagged, flagged / observations AS fraction, share_pct
+FROM weather FULL JOIN shares USING (year, month, condition)""")

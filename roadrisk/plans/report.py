@@ -194,3 +194,19 @@ SELECT CAST(count(*) AS BIGINT) AS checked,
 FROM facts""")
 TOTAL_PERSONS_INJURED_SQL = pipeline_sql(
     "SELECT CAST(coalesce(sum(persons_injured), 0) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS rows FROM facts")
+#: Every monthly series of the year reports as tidy rows; months without a rate are left out.
+MONTHLY_SERIES_ROWS_SQL = pipeline_sql("""
+, values_of AS (
+  SELECT year, segment, month, unnest([
+    {'metric': 'collisions', 'value': collisions::DOUBLE}, {'metric': 'injury_collisions', 'value': injury_collisions::DOUBLE},
+    {'metric': 'fatal_collisions', 'value': fatal_collisions::DOUBLE}, {'metric': 'persons_injured', 'value': persons_injured::DOUBLE},
+    {'metric': 'persons_killed', 'value': persons_killed::DOUBLE},
+    {'metric': 'injury_rate_pct', 'value': CASE WHEN collisions > 0 THEN ((20000 * injury_collisions + collisions) // (2 * collisions)) / 100.0 END},
+    {'metric': 'death_rate_pct', 'value': CASE WHEN collisions > 0 THEN ((20000 * fatal_collisions + collisions) // (2 * collisions)) / 100.0 END},
+    {'metric': 'share_pct', 'value': CASE WHEN month_collisions > 0 AND segment <> 'overall'
+      THEN ((20000 * collisions + month_collisions) // (2 * month_collisions)) / 100.0 END},
+    {'metric': 'weight_pct', 'value': CASE WHEN segment = 'overall' THEN ((20000 * collisions + year_collisions) // (2 * year_collisions)) / 100.0 END},
+    {'metric': 'avg_per_day', 'value': CASE WHEN segment = 'overall' THEN collisions // day(last_day(make_date(year, month, 1))) END}], recursive := true)
+  FROM (SELECT *, sum(collisions) OVER (PARTITION BY year, segment)::BIGINT AS year_collisions FROM measures_m)
+)
+SELECT year, segment, metric, month, value FROM values_of WHERE value IS NOT NULL""")
