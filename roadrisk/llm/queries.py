@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import fingerprints, licences, mixing, neighbours, ngram_join, packing, privacy, quality, repeats, token_files
+from roadrisk.llm import (
+    fingerprints, licences, mixing, neighbours, ngram_join, packing, privacy, quality, repeats, sentence_pieces, token_files, whitening,
+)
 from roadrisk.llm.storage import written
 from roadrisk.session import fresh_path
 from roadrisk.sources.tables import table_path
@@ -100,3 +102,22 @@ def licence_finds(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
                         F.array_min("phrases.first").alias("first_word"), F.array_max("phrases.first").alias("last_word"),
                         labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"), score.alias("score"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and as the text that they stand for."""
+    docs = table(spark, data_dir, "documents")
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components, and its distance from the mean in whole numbers."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"))
+    squares = F.zip_with("x", "sums", lambda x, s: F.try_multiply(F.col("n") * x - s, F.col("n") * x - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    return found.select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("i", "whitened")) \
+        .select("vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "whitened",
+                F.col("explained")[F.col("i")].alias("explained"), "identity_error")
