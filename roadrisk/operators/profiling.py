@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The domain of a column (NULL included when present)."""
-    return df.select(column).distinct()
+#: Share of all rows by which a sketched percentile may miss.
+SKETCH_ERROR = 0.0005
 
 
 def approx_distinct(df: DataFrame, value: Column, rsd: float = 0.01) -> DataFrame:
@@ -18,22 +16,39 @@ def approx_distinct(df: DataFrame, value: Column, rsd: float = 0.01) -> DataFram
 
 
 def exact_percentile(df: DataFrame, column: str, p: float = 0.5) -> DataFrame:
-    """Exact interpolated percentile.
+    """Exact percentile, interpolated between the two values around it; NULL without values.
 
-    Values are first counted per distinct value across the cluster; the
-    percentile then reads the (value, frequency) pairs, so its single final
-    buffer is bounded by the number of distinct values, not by the rows.
+    A sketch first finds a narrow range that surely holds those values. Only the
+    distinct values in it are brought into order; those below are just counted.
     """
-    freq = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_freq"))
-    return freq.agg(F.percentile(F.col(column), F.lit(p), F.col("_freq")).cast("double").alias("percentile"))
+    values = df.select(F.col(column).cast("double").alias("value")).where("value is not null")
+    margin = max(SKETCH_ERROR, 6 / max(1, values.count()))  # a few ranks at least
+    bounds = values.approxQuantile("value", [max(0.0, p - margin), min(1.0, p + margin)], margin / 2)
+    low, high = bounds or (0.0, 0.0)
+    counts = values.agg(F.count("*").alias("n"), F.count_if(F.col("value") < low).alias("below"))
+    ordered = Window.orderBy("value")
+    middle = (values.where(F.col("value").between(low, high)).groupBy("value").agg(F.count("*").alias("_freq"))
+              .withColumn("last", F.sum("_freq").over(ordered) - 1).crossJoin(F.broadcast(counts)))
+    rank = F.lit(p) * (F.col("n") - 1)
+    at = lambda place: F.min(F.when(F.col("last") + F.col("below") >= place, F.col("value")))
+    return middle.agg((at(F.floor(rank)) + (at(F.ceil(rank)) - at(F.floor(rank))) * F.max(rank - F.floor(rank))).alias("percentile"))
+
+
+def _temporary_view(spark: SparkSession, name: str) -> DataFrame | None:
+    """What the caller's temporary view ``name`` shows, if there is one."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+        return spark.table(name)
+    return None
 
 
 def query_views(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
     """Run parameterized SQL over DataFrames registered as temporary views.
 
     Views are registered for the duration of analysis only; the returned
-    DataFrame keeps its resolved plan after they are dropped.
+    DataFrame keeps its resolved plan after they are dropped. Views of the
+    caller with the same names are put back.
     """
+    own = {name: _temporary_view(spark, name) for name in tables}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     try:
@@ -41,5 +56,7 @@ def query_views(spark: SparkSession, sql: str, args: dict | None = None, **table
         result.schema  # resolve while the views exist
         return result
     finally:
-        for name in tables:
+        for name, view in own.items():
             spark.catalog.dropTempView(name)
+            if view is not None:
+                view.createOrReplaceTempView(name)

@@ -34,7 +34,9 @@ def export_geocoded_by_year(spark: SparkSession, data_dir: str, out_dir: str | N
     Returns, per year with geocoded rows, the written count and the year's total.
     """
     out = out_dir or fresh_path(spark, "geocoded_by_year")
-    facts = joined_facts(spark, data_dir, all_columns=True)
+    staged = fresh_path(spark, "facts")
+    joined_facts(spark, data_dir, all_columns=True).write.parquet(staged)
+    facts = spark.read.parquet(staged)
     write_by_year(facts.where(is_geocoded()), out)
     totals = facts.groupBy("year").agg(F.count(F.lit(1)).alias("all_rows"))
     written = read_back(spark, out, facts.schema).groupBy("year").agg(F.count(F.lit(1)).alias("geocoded_rows"))
@@ -63,7 +65,7 @@ def month_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     A row goes to each segment it belongs to, in the all scope and, when
     geocoded, in the geocoded scope too. Only non-empty slices get a folder.
-    Returns one row per written slice with its row count.
+    Returns one row per slice with its row count, read from the written files.
     """
     out = out_dir or fresh_path(spark, "month_slices")
     staged = fresh_path(spark, "facts")
@@ -74,7 +76,7 @@ def month_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     scopes = F.array_compact(F.array(F.lit("all"), F.when(is_geocoded(), F.lit("geocoded"))))
     sliced = with_segments(spark.read.parquet(staged), preds).select("*", F.explode(scopes).alias("scope"))
     write_csv(sliced, out, partition_by=("year_month", "segment", "scope"))
-    return sliced.groupBy("year_month", "segment", "scope").agg(F.count(F.lit(1)).alias("rows"))
+    return read_back(spark, out, sliced.schema).groupBy("year_month", "segment", "scope").agg(F.count(F.lit(1)).alias("rows"))
 
 
 HOTSPOT_LAYERS = tuple(f"hotspots_{s}" for s in SEGMENTS)
@@ -93,19 +95,21 @@ def stage_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_hotspot_layers(counts: DataFrame, path: str) -> DataFrame:
-    """Write one layer per segment, busiest places first; returns the rows written."""
+    """Write one layer per segment, busiest places first; returns the rows as written."""
     hot = L.location_hotspots(counts)
-    write_layers(hot.withColumn("layer", F.concat(F.lit("hotspots_"), "segment")).drop("segment"), path, "layer",
-                 [F.desc("collisions"), *_by_place()], HOTSPOT_LAYERS)
-    return hot
+    layers = hot.withColumn("layer", F.concat(F.lit("hotspots_"), "segment")).drop("segment")
+    write_layers(layers, path, "layer", [F.desc("collisions"), *_by_place()], HOTSPOT_LAYERS)
+    return (read_back(counts.sparkSession, path, layers.schema)
+            .withColumn("segment", F.replace("layer", F.lit("hotspots_"))).select(*hot.columns))
 
 
 def write_share_layers(counts: DataFrame, path: str) -> DataFrame:
-    """Write one layer per weather flag, largest share first; returns the rows written."""
+    """Write one layer per weather flag, largest share first; returns the rows as written."""
     shares = L.location_condition_shares(L.location_weather_profile(counts))
-    write_layers(shares.withColumn("layer", F.concat(F.lit("shares_"), "condition")).drop("condition"), path, "layer",
-                 [F.desc("percent"), F.desc("total"), *_by_place()], SHARE_LAYERS)
-    return shares
+    layers = shares.withColumn("layer", F.concat(F.lit("shares_"), "condition")).drop("condition")
+    write_layers(layers, path, "layer", [F.desc("percent"), F.desc("total"), *_by_place()], SHARE_LAYERS)
+    return (read_back(counts.sparkSession, path, layers.schema)
+            .withColumn("condition", F.replace("layer", F.lit("shares_"))).select(*shares.columns))
 
 
 def map_layers_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,6 +124,7 @@ def map_layers_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     shares = write_share_layers(counts, f"{out}/shares").select(F.concat(F.lit("shares_"), "condition").alias("layer"))
     profile = L.location_weather_profile(counts)
     write_csv(profile.orderBy(F.desc("total"), *_by_place()), f"{out}/profile")
+    profile = read_back(spark, f"{out}/profile", profile.schema)
     layers = spark.createDataFrame([(layer,) for layer in (*HOTSPOT_LAYERS, *SHARE_LAYERS, "profile")], "layer string")
     found = hot.unionByName(shares).unionByName(profile.select(F.lit("profile").alias("layer"))).groupBy("layer").agg(F.count("*").alias("rows"))
     return layers.join(found, "layer", "left").select("layer", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))

@@ -32,7 +32,9 @@ def share_band_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainy joined collisions at the busiest exact coordinate."""
-    facts = joined_facts(spark, data_dir)
+    staged = fresh_path(spark, "geocoded_points")
+    L.geocoded(joined_facts(spark, data_dir)).select("collision_id", "occurred_at", *L.PLACE, "rain").write.parquet(staged)
+    facts = spark.read.parquet(staged)
     return (L.lookup_point(facts, L.busiest_point(facts), condition="rain")
             .select("collision_id", "occurred_at", "latitude", "longitude", "location"))
 

@@ -48,12 +48,13 @@ def write_sorted(df: DataFrame, path: str, order_by, partition_by=(), fmt: str =
 def write_single_csv(df: DataFrame, path: str, order_by=None) -> None:
     """One header CSV file, optionally globally ordered; fails if ``path`` exists.
 
-    The sort runs distributed (range partitions); only the final write is a
-    single task, which streams the sorted partitions in order without holding
-    them. Meant for outputs that a consumer needs as one file.
+    One task sorts and writes all rows, on disk where they don't fit in memory,
+    so nothing can change their order on the way. Meant for outputs that a
+    consumer needs as one file; :func:`write_sorted` scales.
     """
-    ordered = df.orderBy(*order_by) if order_by else df
-    ordered.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    gathered = df.repartition(1)
+    ordered = gathered.sortWithinPartitions(*order_by) if order_by else gathered
+    ordered.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def write_by_year(facts: DataFrame, path: str, fmt: str = "csv") -> None:

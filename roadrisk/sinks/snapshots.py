@@ -31,6 +31,12 @@ def is_marked_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job itself has made."""
+    folder, files = _hadoop(spark, path)
+    files.delete(folder, True)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies directly in ``path``; none if it doesn't exist."""
     folder, files = _hadoop(spark, path)

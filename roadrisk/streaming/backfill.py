@@ -11,7 +11,7 @@ from roadrisk.operators.merge import path_exists, swap_partitions
 from roadrisk.operators.stored_reports import PLACE, first_reports, page_rows, payload_lines
 from roadrisk.operators.weather import FLAGGED_COLUMNS
 from roadrisk.schemas import WEATHER_PAGES
-from roadrisk.streaming.jobs import read_feed, start_query
+from roadrisk.streaming.jobs import keep_last_staging, read_feed, start_query
 
 KEYS = ["station_id", "observed_utc"]
 
@@ -39,8 +39,7 @@ def weather_backfill_stream(spark: SparkSession, pages_path: str, stations: Data
     rewrites only the months that its pages speak of, and finishes from its
     staged rows when it is repeated after a stop.
     """
-    def merge(pages: DataFrame, batch_id: int) -> None:
-        staging = f"{checkpoint_path}/_merges/batch={batch_id}"
+    def merge(pages: DataFrame, staging: str) -> None:
         reports = payload_lines(pages, stations).unionByName(page_rows(pages, stations))
         _by_month(first_reports(reports)).write.mode("overwrite").parquet(f"{staging}/arrived")
         arrived = spark.read.parquet(f"{staging}/arrived")
@@ -60,7 +59,8 @@ def weather_backfill_stream(spark: SparkSession, pages_path: str, stations: Data
         swap_partitions(spark, f"{staging}/merged", stored, "year_month", merged)
 
     pages = read_feed(spark, pages_path, WEATHER_PAGES, files_per_batch)
-    return start_query(pages.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge), available_now)
+    return start_query(pages.writeStream.option("checkpointLocation", checkpoint_path)
+                       .foreachBatch(keep_last_staging(spark, f"{checkpoint_path}/_merges", merge)), available_now)
 
 
 def read_stored_reports(spark: SparkSession, table_path: str) -> DataFrame:

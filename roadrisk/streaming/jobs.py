@@ -26,6 +26,7 @@ from roadrisk.operators.merge import path_exists, swap_partitions
 from roadrisk.operators.segments import SEGMENTS, segment_predicates, with_segments
 from roadrisk.operators.weather import HOURLY_FIELDS, normalize_weather
 from roadrisk.schemas import RAW_COLLISIONS, RAW_OBSERVATIONS
+from roadrisk.sinks.snapshots import remove_own_folder
 
 
 def read_feed(spark: SparkSession, source_path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -89,10 +90,28 @@ def upsert_partitions(spark: SparkSession, changed: DataFrame, table_path: str,
     swap_partitions(spark, f"{staging_path}/merged", table_path, partition_col, merged)
 
 
+def keep_last_staging(spark: SparkSession, staging_root: str, merge):
+    """A batch function that gives ``merge`` a staging folder per batch.
+
+    Only the last batch can be repeated after a stop, so once a batch is
+    complete, the staging folder of the one before is deleted if this run made it.
+    """
+    made: list[str] = []
+
+    def merge_staged(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{staging_root}/batch={batch_id}"
+        is_new = not path_exists(spark, staging)
+        merge(batch, staging)
+        while made:
+            remove_own_folder(spark, made.pop())
+        if is_new:
+            made.append(staging)
+    return merge_staged
+
+
 def _merge_batches(spark: SparkSession, table_path: str, staging_root: str, keys, partition_col: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, table_path, keys, partition_col, f"{staging_root}/batch={batch_id}")
-    return merge
+    return keep_last_staging(spark, staging_root, lambda batch, staging: upsert_partitions(
+        spark, batch, table_path, keys, partition_col, staging))
 
 
 def monthly_counts_stream(spark: SparkSession, source_path: str, hourly: DataFrame, table_path: str,
