@@ -2,7 +2,7 @@
 
 from roadrisk.functions.clock import (
     at_fixed_offset, clock_12h_to_time, combine_date_time, days_in_month, hour_bucket,
-    local_to_utc, month_name, month_number, parse_date_parts, parse_us_timestamp, parse_utc_text, utc_to_local,
+    local_to_utc, month_name, month_number, parse_date, parse_us_timestamp, parse_utc_text, utc_to_local,
     wall_clock_seconds, year_month_text,
 )
 from roadrisk.functions.numbers import (
@@ -15,7 +15,7 @@ __all__ = [
     "at_fixed_offset", "bucket_duration", "clock_12h_to_time", "combine_date_time",
     "days_in_month", "floor_div", "fraction_of", "has_text", "hour_bucket",
     "keep_above_or_zero", "leading_number", "local_to_utc", "month_name", "month_number",
-    "number", "parse_date_parts", "parse_utc_text", "parse_us_timestamp", "percent_2dp", "percent_of",
+    "number", "parse_date", "parse_utc_text", "parse_us_timestamp", "percent_2dp", "percent_of",
     "series_item", "series_label", "series_value", "trunc_div", "truncate_to_int", "utc_to_local",
     "wall_clock_seconds", "whole_number", "year_month_text", "zero_if_null",
 ]

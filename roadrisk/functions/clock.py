@@ -23,22 +23,24 @@ def _int(text: Column) -> Column:
     return F.when((F.length(text) > 0) & (F.translate(text, "0123456789", "") == ""), text.try_cast("int"))
 
 
-def parse_date_parts(text: Column) -> tuple[Column, Column, Column]:
-    """(year, month, day) of US (``M/d/yyyy``) or ISO (``yyyy-MM-dd[T...]``) date text.
+# Dates as feeds write them, with or without a time behind them, and the layouts that are cast once they match:
+# a cast alone would also take other forms. Each value is checked and parsed by two short
+# expressions, as planners repeat them and long ones aren't compiled to machine code.
+_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_MINUTE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}$"
+_SECOND = r"^ *\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} *$"
+
+
+def _iso_date(text: Column) -> Column:
+    """US (``M/d/yyyy``) or ISO (``yyyy-MM-dd[T...]``) date text in ISO order, without its time."""
+    return F.regexp_replace(F.substring_index(F.trim(text), "T", 1), _US_DATE, "$3-$1-$2")
 
-    Built from single-character splits rather than regular expressions: the
-    planner may repeat these expressions when it pushes filters down, so they
-    are kept cheap. Any part that is not a whole number gives NULL.
-    """
-    d = F.trim(text)
-    us = F.split(d, "/", -1)
-    iso = F.split(F.substring_index(d, "T", 1), "-", -1)
-    is_us = (F.size(us) == 3) & (F.length(F.get(us, 2)) == 4)
-    is_iso = (F.size(iso) == 3) & (F.length(F.get(iso, 0)) == 4)
-    year = F.when(is_us, _int(F.get(us, 2))).when(is_iso, _int(F.get(iso, 0)))
-    month = F.when(is_us, _int(F.get(us, 0))).when(is_iso, _int(F.get(iso, 1)))
-    day = F.when(is_us, _int(F.get(us, 1))).when(is_iso, _int(F.get(iso, 2)))
-    return year, month, day
+
+def parse_date(text: Column) -> Column:
+    """The date of US or ISO date text; NULL when impossible or unparsable."""
+    date = _iso_date(text)
+    return F.when(date.rlike(_DATE), date.try_cast("date"))
 
 
 def combine_date_time(date_text: Column, time_text: Column) -> Column:
@@ -47,25 +49,13 @@ def combine_date_time(date_text: Column, time_text: Column) -> Column:
     NULL when the date or the time is impossible (``02/30/2015``, ``25:00``) or
     unparsable.
     """
-    year, month, day = parse_date_parts(date_text)
-    hm = F.split(F.trim(time_text), ":", -1)
-    ok = F.size(hm) == 2
-    hour = F.when(ok, _int(F.get(hm, 0)))
-    minute = F.when(ok & (F.length(F.get(hm, 1)) == 2), _int(F.get(hm, 1)))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    minute = F.concat(_iso_date(date_text), F.lit(" "), F.trim(time_text))
+    return F.when(minute.rlike(_MINUTE), minute.try_cast("timestamp_ntz"))
 
 
 def parse_utc_text(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a wall clock; NULL when not a real time.
-
-    The layout is fixed-width, so fields are cut by position and the
-    separators checked, with no regular expression per row.
-    """
-    t = F.trim(text)
-    layout_ok = ((F.length(t) == 19) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
-                 & (F.substring(t, 11, 1) == " ") & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":"))
-    parts = [_int(F.substring(t, pos, n)) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(layout_ok & (parts[5] < 60), F.try_make_timestamp_ntz(*parts))
+    """``yyyy-MM-dd HH:mm:ss`` text as a wall clock; NULL when not a real time."""
+    return F.when(text.rlike(_SECOND), F.trim(text).try_cast("timestamp_ntz"))
 
 
 def clock_12h_to_time(day: Column, text: Column) -> Column:
@@ -84,8 +74,7 @@ _US_TIMESTAMP = r"^\s*(\d{1,2}/\d{1,2}/\d{4})\s+(\d{1,2}:\d{2}):(\d{2})\s*([AaPp
 def parse_us_timestamp(text: Column) -> Column:
     """Wall clock of ``M/d/yyyy h:mm:ss AM`` text; NULL when unparsable or impossible."""
     date, clock, second, half = [F.regexp_extract(text, _US_TIMESTAMP, i) for i in range(1, 5)]
-    day = F.try_make_timestamp_ntz(*parse_date_parts(date), F.lit(0), F.lit(0), F.lit(0))
-    minute = clock_12h_to_time(day, F.concat_ws(" ", clock, half))
+    minute = clock_12h_to_time(parse_date(date), F.concat_ws(" ", clock, half))
     return F.when(_int(second) < 60, minute + F.make_dt_interval(secs=_int(second)))
 
 

@@ -23,7 +23,7 @@ def exact_percentile(df: DataFrame, column: str, p: float = 0.5) -> DataFrame:
     """
     values = df.select(F.col(column).cast("double").alias("value")).where("value is not null")
     margin = max(SKETCH_ERROR, 6 / max(1, values.count()))  # a few ranks at least
-    bounds = values.approxQuantile("value", [max(0.0, p - margin), min(1.0, p + margin)], margin / 2)
+    bounds = values.approxQuantile("value", [max(0.0, p - margin), min(1.0, p + margin)], SKETCH_ERROR / 2)
     low, high = bounds or (0.0, 0.0)
     counts = values.agg(F.count("*").alias("n"), F.count_if(F.col("value") < low).alias("below"))
     ordered = Window.orderBy("value")
