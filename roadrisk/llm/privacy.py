@@ -75,72 +75,115 @@ NAMES = rf"(?<![A-Za-z0-9])(?:{PATTERNS['name']})"
 #: Characters that stand in for each other.
 _HEX = ("0123456789", "abcdef")
 _PLAIN = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_SPOKEN = ("0123456789", "aeiou", "bcdfghjklmnprstvz", "AEIOU", "BCDFGHJKLMNPRSTVZ", "áéíóúàèìòùäöü", "абвгдежзиклмнопрстуфх", "АБВГДЕЖЗИКЛМНОПРСТУФХ")
+_SPOKEN = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùäöü")
+#: Letters of other scripts, by the small and capital characters that they replace.
+_SCRIPTS = {
+    r"[\p{IsGreek}&&\P{Lu}]": "αβγδεζηθικλμνξοπρστυφχψω", r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    r"[\p{IsCyrillic}&&\P{Lu}]": "абвгдежзийклмнопрстуфхцчшщъыьэюя", r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
+    r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+}
+
+#: Attempts after which surrogates grow, so that short names and numbers never run out of them.
+SAME_LENGTH = 3
+
+
+def _letter(letters: str, draw: Column) -> Column:
+    return F.substring(F.lit(letters), (F.pmod(draw, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
 
 
 def _drawn(seed: Column, text: Column, classes) -> Column:
-    """``text`` with each letter or digit drawn anew from its class; other characters stay."""
+    """``text`` with each letter or digit drawn anew from its class.
 
+    Other letters are drawn from their script, or from plain ones of the same case, so none is left. Other characters stay.
+    """
     def one(i: Column) -> Column:
         c, draw = F.substring(text, i, F.lit(1)), F.xxhash64(seed, i)
         out = F.when(F.lit(False), c)
         for own in classes:
-            out = out.when(F.lit(own).contains(c), F.substring(F.lit(own), (F.pmod(draw, F.lit(len(own))) + 1).cast("int"), F.lit(1)))
+            out = out.when(F.lit(own).contains(c), _letter(own, draw))
+        for pattern, letters in _SCRIPTS.items():
+            out = out.when(c.rlike(pattern), _letter(letters, draw))
         return out.otherwise(c)
 
     return F.when(F.length(text) > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), one), "")).otherwise("")
 
 
-def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """A made-up replacement; another one for each attempt."""
+def surrogate(kind: Column, entity: Column, is_woman: Column, attempt: Column, key: str) -> Column:
+    """A made-up replacement; another one for each attempt, and longer ones after the first few."""
     # A secret is replaced alike whatever announces it.
     fixed = F.regexp_extract(entity, f"^(?:A[KS]IA|gh[pousr]_|{_ANNOUNCED})", 0)
     rest = F.substring(entity, F.length(fixed) + 1, F.length(entity))
     seed = F.xxhash64(F.lit(key), kind, F.when(kind == "secret", rest).otherwise(entity), attempt)
-    number = lambda i, n: F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(n))
+    number = lambda i, n: F.pmod(F.xxhash64(seed, i), F.lit(n))
+    growth = F.greatest(attempt - SAME_LENGTH, F.lit(0))
+    longer = lambda text, by: F.concat(text, F.repeat(by, growth))
     # Addresses below the domain "example" can't belong to anyone.
-    email = F.concat(_drawn(seed, F.substring_index(entity, "@", 1), _SPOKEN), F.lit("@"),
+    email = F.concat(_drawn(seed, longer(F.substring_index(entity, "@", 1), F.lit("n")), _SPOKEN), F.lit("@"),
                      _drawn(seed + 1, F.substring_index(entity, "@", -1), _SPOKEN), F.lit(".example"))
-    secret = F.concat(fixed, F.when(rest.rlike("^[0-9a-f]+$"), _drawn(seed, rest, _HEX)).otherwise(_drawn(seed, rest, _PLAIN)))
+    secret = F.concat(fixed, F.when(rest.rlike("^[0-9a-f]+$"), _drawn(seed, longer(rest, F.lit("0")), _HEX))
+                      .otherwise(_drawn(seed, longer(rest, F.lit("0")), _PLAIN)))
     digits = lambda text: F.call_function("luhn_check", F.regexp_replace(text, "[^0-9]", ""))
-    account = _drawn(seed, entity, _PLAIN)
+    account = _drawn(seed, longer(entity, F.lit("0")), _PLAIN)
     stem = F.left(account, F.length(account) - 1)
     # A card number with a right check digit gets one as well.
     card = F.when(digits(entity), F.concat(stem, F.element_at(F.filter(
         F.array(*[F.lit(str(i)) for i in range(10)]), lambda d: digits(F.concat(stem, d))), 1))).otherwise(account)
-    address = F.concat_ws(".", *[(number(i, 254) + 1).cast("string") for i in range(4)])
+    address = F.concat_ws(".", *[(number(F.lit(i), 254) + 1).cast("string") for i in range(4)])
     country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=\D)|\(?0)", 0)
-    phone = F.concat(country, _drawn(seed, F.substring(entity, F.length(country) + 1, F.length(entity)), _PLAIN))
-    before = F.regexp_extract(entity, f"^(?:{_TITLED}|{_INTRODUCED})", 0)
-    called = F.substring(entity, F.length(before) + 1, F.length(entity))
-    women = entity.rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES['female'] + KNOWN_NAMES['female'])})(?!\p{{L}})")
-    given = F.when(women, F.element_at(F.array(*map(F.lit, GIVEN_NAMES["female"])), (number(0, 12) + 1).cast("int"))) \
-        .otherwise(F.element_at(F.array(*map(F.lit, GIVEN_NAMES["male"])), (number(0, 12) + 1).cast("int")))
-    # The family name depends on itself alone, so that it is the same with and without a given name.
-    family = F.element_at(F.split(called, " "), -1)
-    name = F.concat(before, F.when(called.rlike(r"^\p{Lu}\S* "), F.concat(given, F.lit(" "))).otherwise(""),
-                    F.regexp_extract(called, r"(?:^| )((?:\p{Ll}+ )*)\S+$", 1), _drawn(F.xxhash64(F.lit(key), family, attempt), family, _SPOKEN))
-    chosen = F.when(kind == "email", email).when(kind == "secret", secret).when(kind == "address", address)
-    return chosen.when(kind == "phone", phone).when(kind == "name", name).otherwise(
-        F.when(entity.rlike(r"^[\d \-]{13,}$"), card).otherwise(account))
+    phone = F.concat(country, _drawn(seed, longer(F.substring(entity, F.length(country) + 1, F.length(entity)), F.lit("0")), _PLAIN))
+    family = _drawn(seed, longer(entity, F.right(entity, F.lit(1))), _SPOKEN)
+    # Given names are real ones of the same gender, and double or triple names once those run out.
+    chosen = lambda names: F.array_join(F.transform(F.sequence(F.lit(0), growth), lambda i: F.element_at(
+        F.array(*map(F.lit, names)), (number(i, len(names)) + 1).cast("int"))), "-")
+    given = F.when(~entity.rlike(r"^\p{IsLatin}"), family).when(is_woman, chosen(GIVEN_NAMES["female"])).otherwise(chosen(GIVEN_NAMES["male"]))
+    by_kind = {"email": email, "secret": secret, "address": address, "phone": phone, "family": family, "given": given}
+    out = F.when(F.lit(False), entity)
+    for name, value in by_kind.items():
+        out = out.when(kind == name, value)
+    return out.when(entity.rlike(r"^[\d \-]{13,}$"), card).otherwise(account)
+
+
+def _distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
+    """``found`` (entity, kind, is_woman) with a ``surrogate`` each: none is shared, and none is itself an entity of its kind."""
+    found = found.withColumn("attempt", F.lit(0))
+    while True:
+        made_up = surrogate(F.col("kind"), F.col("entity"), F.col("is_woman"), F.col("attempt"), key)
+        found = written(found.select("entity", "kind", "is_woman", "attempt", made_up.alias("surrogate")), "surrogates")
+        first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "entity")) == 1
+        known = found.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("known"))
+        checked = found.withColumn("first", first).join(known, ["kind", "surrogate"], "left")
+        taken = ~F.col("first") | F.col("known").isNotNull()
+        if checked.where(taken).isEmpty():
+            return found.select("entity", "kind", "surrogate")
+        found = checked.withColumn("attempt", F.col("attempt") + taken.cast("int"))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each distinct ``entity``: none is shared, and none is itself an entity of the corpus."""
+    """One surrogate for each distinct ``entity``, different for different ones.
+
+    Given and family names get theirs separately, so a person keeps one name
+    under every title, alone or with the given name.
+    """
     kind = F.when(F.lit(False), "")
     for name, pattern in PATTERNS.items():
         kind = kind.when(F.col("entity").rlike(f"^(?:{pattern})$"), name)
-    found = entities.select("entity").distinct().select("entity", kind.alias("kind"), F.lit(0).alias("attempt"))
-    while True:
-        found = written(found.select("entity", "kind", "attempt", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key).alias("surrogate")),
-                        "surrogates")
-        first = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "entity")) == 1
-        known = found.select(F.col("entity").alias("surrogate"), F.lit(True).alias("known"))
-        checked = found.withColumn("first", first).join(known, "surrogate", "left")
-        taken = ~F.col("first") | F.col("known").isNotNull()
-        if checked.where(taken).isEmpty():
-            return found.select("entity", "surrogate")
-        found = checked.withColumn("attempt", F.col("attempt") + taken.cast("int"))
+    found = written(entities.select("entity").distinct().select("entity", kind.alias("kind")), "distinct_entities")
+    before = F.regexp_extract("entity", f"^(?:{_TITLED}|{_INTRODUCED})", 0)
+    names = found.where("kind = 'name'").withColumn("before", before).withColumn(
+        "called", F.substring("entity", F.length("before") + 1, F.length("entity")))
+    names = names.select("entity", "before", F.regexp_extract("called", r"^(\p{Lu}\S*) ", 1).alias("given"),
+                         F.regexp_extract("called", r"(?:^| )((?:\p{Ll}+ )*)\S+$", 1).alias("particles"),
+                         F.element_at(F.split("called", " "), -1).alias("family"))
+    is_one = lambda column, words: F.col(column).rlike(rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})")
+    is_woman = is_one("given", KNOWN_NAMES["female"]) | (is_one("before", TITLES["female"]) & ~is_one("given", KNOWN_NAMES["male"]))
+    parts = (found.where("kind is null or kind != 'name'").select("entity", F.coalesce("kind", F.lit("account")).alias("kind"), F.lit(False).alias("is_woman"))
+             .unionByName(names.where("given != ''").groupBy(F.col("given").alias("entity")).agg(F.lit("given").alias("kind"), F.max(is_woman).alias("is_woman")))
+             .unionByName(names.select(F.col("family").alias("entity"), F.lit("family").alias("kind"), F.lit(False).alias("is_woman")).distinct()))
+    known = _distinct_surrogates(parts, key)
+    part = lambda name: known.where(F.col("kind") == name).select(F.col("entity").alias(name), F.col("surrogate").alias(f"new_{name}"))
+    full = names.join(part("family"), "family").join(part("given"), "given", "left").select(
+        "entity", F.concat("before", F.coalesce(F.concat("new_given", F.lit(" ")), F.lit("")), "particles", "new_family").alias("surrogate"))
+    return known.where("kind not in ('given', 'family')").select("entity", "surrogate").unionByName(full)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -152,18 +195,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Equal entities get equal surrogates throughout, different ones different
     ones. Texts without any, null and empty ones included, stay as they are.
     ``docs`` needs a doc_id, which may be null or repeated; all columns are
-    kept, but one named ``replaced`` is overwritten.
+    kept, but one named ``replaced`` is overwritten. ``key`` must stay secret: who
+    knows it can test which surrogate a guess would get.
     """
     docs = docs.drop("replaced")
     # All but names hold one of a few marks, which are quick to rule out.
     has = F.coalesce((F.col("text").rlike("[0-9@=:]|A[KS]IA|gh[pousr]_") & F.col("text").rlike(ANY)) | F.col("text").rlike(NAMES), F.lit(False))
     private = docs.where(has)
-    found = private.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("entity"))
+    # Rows without an id are told apart by their text.
+    row = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    found = private.select(row.alias("_id"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("entity"))
     found = written(found, "entities")
-    known = (found.distinct().join(surrogates(found, key), "entity").groupBy(F.col("doc_id").alias("_id"))
+    known = (found.distinct().join(surrogates(found, key), "entity").groupBy("_id")
              .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_known")))
     places = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     made_up = F.transform(places, lambda e: F.element_at(F.col("_known"), e))
     text = F.array_join(F.zip_with(F.concat(F.array(F.lit("")), made_up), F.split("text", ANY, -1), lambda a, b: F.concat(a, b)), "")
-    changed = private.join(known, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumns({"replaced": F.size(places), "text": text})
+    changed = private.withColumn("_id", row).join(known, "_id").withColumns({"replaced": F.size(places), "text": text})
     return docs.where(~has).withColumn("replaced", F.lit(0)).unionByName(changed.drop("_id", "_known"))

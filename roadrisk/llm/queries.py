@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,10 +83,15 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                         own["edited_kept"].alias("edited_fingerprint"), "near_edited", "near_next")
 
 
+def surrogate_key() -> str:
+    """The secret in ``SURROGATE_KEY``, or else one that nobody knows and no other run uses."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+
+
 def private_text_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with made-up data in place of personal data."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return privacy.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "surrogates"))
+    return privacy.replace_personal_data(docs, key=surrogate_key())
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
