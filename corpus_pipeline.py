@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm import mixing, ngram_join, packing, privacy, quality
-from roadrisk.llm.queries import is_held_out, table
+from roadrisk.llm.queries import is_held_out, surrogate_key, table
 from roadrisk.llm.storage import written
 
 #: Documents with a lower quality score are dropped.
@@ -42,7 +42,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with made-up data in place of personal data."""
-    safe = privacy.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "surrogates"))
+    safe = privacy.replace_personal_data(docs, key=surrogate_key())
     return safe.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
