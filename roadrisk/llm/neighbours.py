@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 #: Numbers in the sample of vectors from which the splits are taken.
 SAMPLE_NUMBERS = 4_000_000
-#: Vectors held at once while queries pass; larger leaves are cut into parts.
+#: Vectors compared at once with a block of queries.
 PART = 4096
+#: Vectors held at once while queries pass; larger leaves are cut into parts, each of which a query visits.
+HELD = 65_536
+#: Splits on the way to a leaf at most. Leaves then grow with the corpus, and the visits of a query don't.
+DEPTH = 6
 
 
 @dataclass
@@ -125,11 +129,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 8, leaf_size
     own = own.where(F.size("embedding") == dimension).drop("norm")
     sample = own.select("embedding").orderBy(F.xxhash64("vec_id")).limit(max(1, SAMPLE_NUMBERS // dimension)).toArrow()
     sample = _matrix(sample["embedding"].combine_chunks(), dimension)
-    depth = int(np.ceil(np.log2(max(1.0, min(sizes["n"] / leaf_size, len(sample) / 8)))))
+    depth = min(DEPTH, int(np.ceil(np.log2(max(1.0, min(sizes["n"] / leaf_size, len(sample) / 8))))))
     fitted = Forest.fit(sample, sizes["norm"], trees, depth, seed)
     # Leaves that hold many vectors, say near copies of one, are cut into parts; a query visits each.
     held = np.stack([np.bincount(own, minlength=1 << depth) for own in fitted.leaves(sample)])
-    parts = np.maximum(1, np.ceil(held * (sizes["n"] / len(sample)) / PART)).astype(int)
+    parts = np.maximum(1, np.ceil(held * (sizes["n"] / len(sample)) / HELD)).astype(int)
     forest = spark.sparkContext.broadcast((fitted, parts))
     visits = min(trees << depth, max(64, round(visit * (trees << depth))))
 
