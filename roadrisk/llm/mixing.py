@@ -37,7 +37,8 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
+        size: Column | None = None) -> DataFrame:
     """How often to repeat each document so that sources reach their target sizes.
 
     Sources in code-point order, null last, take ``weights`` in turn and share
@@ -46,15 +47,14 @@ def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: floa
     document floor(r) times; in an order drawn from ``seed``, documents are
     taken once more until the target is met, the last of them in part.
 
-    Adds to ``docs``: size (words; a column of that name is used as it is),
-    source_size, target, copies (whole repetitions) and extra (leading words of
+    ``size`` tells the words of each document where they have been counted before.
+
+    Adds to ``docs``: size (words), source_size, target, copies (whole repetitions) and extra (leading words of
     one more). Null and empty texts have size 0; a null source is a source of
     its own; repeated rows count as often as they occur; other columns with
     these names are replaced. Only one row per source passes through the driver.
     """
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", count_words(F.col("text")))
-    sized = docs.drop("source_size", "target", "copies", "extra") \
+    sized = docs.withColumn("size", count_words(F.col("text")) if size is None else size).drop("source_size", "target", "copies", "extra") \
         .withColumn("_draw", F.xxhash64(F.lit(seed), F.col("doc_id"))).withColumn("_bucket", F.pmod("_draw", F.lit(BUCKETS)))
     in_source = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = written(sized.groupBy("source", "_bucket").agg(F.sum("size").alias("n"))

@@ -95,7 +95,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, keep_i
     """Token pieces of every document, numbered within their task and length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        own_encoder, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode = own_encoder.encode
         seen, task = defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
@@ -116,6 +117,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, keep_i
                 [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(),
                                                                 pa.int64(), pa.binary(), pa.int32(), pa.int64()))],
                 names=PIECES.names)
+        own_encoder.cache.clear()  # later stages need the memory
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .mapInArrow(run, PIECES)

@@ -45,7 +45,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
-    mixed = mixing.mix(written(docs, "document_sizes"))
+    mixed = mixing.mix(written(docs, "document_sizes"), size=F.col("size"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies") + F.col("extra")).alias("taken"), "source", "copies")
 
