@@ -16,15 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents of each kind that a model learns from, half of them for the dictionaries.
 EXAMPLES = 4_000
-#: Characters of each that go into a dictionary's samples, in so many pieces from all of the text.
-SAMPLE_CHARS, SAMPLE_PIECES = 20_000, 10
 #: Bytes that are compressed at a time. In longer pieces a text would soon serve as its own dictionary.
-PIECE_BYTES = 2048
+PIECE_BYTES = 512
 DICTIONARY_BYTES, LEVEL = 4096, 3
 
 _KINDS = bytearray(b"a" * 256)
@@ -39,14 +37,6 @@ def _views(text: str | None) -> tuple[bytes, bytes]:
     return own, own.translate(_KINDS)
 
 
-def _sample(text: Column) -> Column:
-    """The text, or evenly spread pieces of a long one."""
-    size = SAMPLE_CHARS // SAMPLE_PIECES
-    pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda i: F.substring(
-        text, (i * ((F.char_length(text) - size) / (SAMPLE_PIECES - 1)) + 1).cast("int"), F.lit(size)))
-    return F.when(F.char_length(text) > SAMPLE_CHARS, F.array_join(pieces, "")).otherwise(text)
-
-
 def _compressed(compressor: zstandard.ZstdCompressor, view: bytes) -> int:
     return sum(len(compressor.compress(view[i:i + PIECE_BYTES])) for i in range(0, max(1, len(view)), PIECE_BYTES))
 
@@ -132,9 +122,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1 good, 0
     bad). At most :data:`EXAMPLES` documents of each kind are learnt from,
-    chosen by a hash of doc_id; every document is scored by its whole text and
-    nothing else. Null texts score as empty ones. Where labels are all of one
-    kind or missing, every score is the share of good ones, or 0.5.
+    chosen by a hash of doc_id, each by its whole text; half of these texts are
+    held by the driver while the dictionaries are built. Every document is
+    scored by its whole text and nothing else. Null texts score as empty ones,
+    and repeated rows alike. A column ``score`` in ``docs`` is replaced. Where
+    labels are all of one kind or missing, every score is the share of good
+    ones, or 0.5.
     """
     chosen = None
     for quality in (0, 1):
@@ -143,7 +136,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         chosen = some if chosen is None else chosen.unionByName(some)
     # The sample's size is bounded, so documents needn't be moved to find it.
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("half", F.crc32(F.col("doc_id").cast("string")) % 2)
-    taught = examples.where("half = 0").select("quality", _sample(F.col("text")).alias("text")).collect()
+    taught = examples.where("half = 0").select("quality", "text").collect()
     texts = [[r["text"] for r in taught if r["quality"] == q and r["text"]] for q in (0, 1)]
     if all(texts):
         features = CompressionFeatures.learn(*texts)
