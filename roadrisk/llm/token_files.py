@@ -10,6 +10,7 @@ Shards and the documents within them are in ascending order of doc_id.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,36 +25,50 @@ from roadrisk.llm.tokens import encoder
 
 #: Stands for a null doc_id in the files.
 NO_ID = -2**63
+#: Bytes of text in a shard, about, in large corpora.
+SHARD_BYTES = 2**30
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into token files below ``folder``.
 
     Each document's ids end with ``end_id``. Returns the manifest, one row per
-    shard: shard, docs, tokens and start, the ids in all shards before it.
+    shard: shard, docs, tokens and start, the ids in all shards before it. Ids
+    are written as they are found; only the index of a shard is held in memory.
+
+    Null texts count as empty and get the end id alone. Every row is written,
+    those without a doc_id first; rows that share one stand together. An empty
+    table gives no shards; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         width = 2 if max(own.tokenizer.get_vocab_size() - 1, end_id) < 2**16 else 4
-        ids, doc_ids, sizes = [], [], [0]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                doc_ids += part["doc_id"].fill_null(NO_ID).to_pylist()
-                for found in own.encode(part["text"].to_pylist()):
-                    ids.append(np.frombuffer(found + end, "<u4").astype(f"<u{width}").tobytes())
-                    sizes.append(len(found) // 4 + 1)
-        if doc_ids:
+        doc_ids, offsets = array("q"), array("q", [0])
+
+        def encoded(part: pa.RecordBatch) -> Iterator[bytes]:
+            while part is not None:
+                for at in range(0, part.num_rows, 256):
+                    rows = part.slice(at, 256)
+                    doc_ids.extend(rows["doc_id"].fill_null(NO_ID).to_pylist())
+                    for found in own.encode(rows["text"].to_pylist()):
+                        offsets.append(offsets[-1] + len(found) // 4 + 1)
+                        yield np.frombuffer(found + end, "<u4").astype(f"<u{width}").tobytes()
+                part = next(batches, None)
+
+        first = next((batch for batch in batches if batch.num_rows), None)
+        if first is not None:
             shard = TaskContext.get().partitionId()
-            index = np.array([len(doc_ids), width, *np.cumsum(sizes), *doc_ids], "<i8")
-            write_whole(f"{folder}/{shard:05d}.ids", ids)
-            write_whole(f"{folder}/{shard:05d}.docs", [index.tobytes()])
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "docs": len(doc_ids), "tokens": sum(sizes)}])
+            write_whole(f"{folder}/{shard:05d}.ids", encoded(first))
+            write_whole(f"{folder}/{shard:05d}.docs", [np.array([len(doc_ids), width], "<i8"), np.array(offsets, "<i8"), np.array(doc_ids, "<i8")])
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "docs": len(doc_ids), "tokens": offsets[-1]}])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    shards = written(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-                     .mapInArrow(run, "shard long, docs long, tokens long"), "token_shards")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Rows that share a doc_id, or have none, may be too many for one shard; their texts tell them apart.
+    order = "doc_id", F.xxhash64("text")
+    spread = rows.repartitionByRange(max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // SHARD_BYTES)), *order)
+    shards = written(spread.sortWithinPartitions(*order).mapInArrow(run, "shard long, docs long, tokens long"), "token_shards")
     # One row per shard; where a shard starts is the sum of those before it.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
