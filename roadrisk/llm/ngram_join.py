@@ -6,7 +6,8 @@ grams come first, so few documents meet. The join works in these steps:
 
 1. Count all grams in a table of fixed size (a gram may share its counter, which
    changes the order but never the result) and take each document's prefix.
-2. Put equal sets together and bring the others together on prefix grams.
+2. Put equal sets together and bring the others together on prefix grams that
+   sets of similar sizes share.
 3. Compare families, documents that meet one another or the same others, in
    blocks of bounded size. An index of a block's grams counts what its documents
    share, and only links that connect them leave the task.
@@ -284,12 +285,24 @@ def unconnected_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> Dat
     return found.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b")
 
 
-def only_ids(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose doc_id ``members`` lacks, so that fewer texts are moved for a join.
+def of_like_size(shared: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``shared`` (gram, key, n_shingles) whose gram also has another set of a similar size.
+
+    Only the next smaller and the next larger set need a look: all others are further away.
+    """
+    by_size = Window.partitionBy("gram").orderBy("n_shingles")
+    near = lambda small, large: F.coalesce(100 * small >= percent * large, F.lit(False))
+    size = F.col("n_shingles")
+    return (shared.withColumns({"smaller": F.lag(size).over(by_size), "larger": F.lead(size).over(by_size)})
+            .where(near(F.col("smaller"), size) | near(size, F.col("larger"))).drop("smaller", "larger"))
+
+
+def only_ids(docs: DataFrame, members: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``column`` and text of ``docs``, without most rows that ``members`` lacks, so that fewer texts are moved for a join.
 
     Works with a bit table of fixed size, into which ids are hashed.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
+    place = F.pmod(F.xxhash64(column), F.lit(1 << ID_BITS))
     rows = (members.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")))
     table = np.zeros(1 << ID_BITS - 6, np.int64)
@@ -300,9 +313,9 @@ def only_ids(docs: DataFrame, members: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch["place"].to_numpy()
-            yield batch.filter(pa.array((bits.value[at >> 6] >> (at & 63) & 1).astype(bool))).select(["doc_id", "text"])
+            yield batch.filter(pa.array((bits.value[at >> 6] >> (at & 63) & 1).astype(bool))).select([column, "text"])
 
-    return docs.where("doc_id is not null").select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, text string")
+    return docs.where(F.col(column).isNotNull()).select(column, "text", place.alias("place")).mapInArrow(run, f"{column} long, text string")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -322,9 +335,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = written(prefixes(docs, size, percent), "sets")
     same_gram = Window.partitionBy("gram")
-    shared = written(sets.select("key", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
-                     .withColumns({"first": F.min("key").over(same_gram), "last": F.max("key").over(same_gram)})
-                     .where("first != last").drop("last").distinct(), "shared_grams")
+    repeated = (sets.select("key", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
+                .withColumns({"first": F.min("key").over(same_gram), "last": F.max("key").over(same_gram)})
+                .where("first != last").drop("first", "last").distinct())
+    shared = written(of_like_size(repeated, percent).withColumn("first", F.min("key").over(same_gram)), "shared_grams")
     distinct = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                                                        F.first("ranges").alias("ranges"))
     nearest = shared.groupBy("key").agg(F.min("first").alias("family"))
@@ -335,7 +349,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     texts = written(members.drop("ranges").join(only_ids(docs, members), "doc_id"), "family_texts")
     links = written(link_families(texts.select("family", "key", "n_shingles", "text"), size, percent), "family_links")
     pairs = written(plausible(unconnected_pairs(shared, components(links), percent), members, percent), "pairs")
-    groups = components(links.unionByName(verify(pairs, texts, size, percent)))
+    paired = only_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")), "key")
+    groups = components(links.unionByName(verify(pairs, paired, size, percent)))
     named = distinct.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "key").alias("label"))
     names = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm.automaton import SuffixAutomaton
 from roadrisk.llm.fingerprints import compare_with_edits, hashes, positions, winnow
 from roadrisk.llm.licences import PHRASES, scan_licences
-from roadrisk.llm.ngram_join import connecting_links, set_key, shingles, similar_groups, verify
+from roadrisk.llm.ngram_join import connecting_links, of_like_size, set_key, shingles, similar_groups, verify
 from roadrisk.llm.repeats import remove_repeats
 from roadrisk.llm.words import ALPHANUMERIC, FOLDED_BYTES, words
 
@@ -74,6 +74,14 @@ def test_links_are_found_among_other_texts_of_the_same_id(spark):
     assert {tuple(r) for r in found} == {(key(a), key(b))}
 
 
+def test_grams_are_kept_where_a_set_of_similar_size_has_them(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(60), key, rng.randrange(1, 60)) for key in range(200)]
+    found = of_like_size(spark.createDataFrame(rows, "gram long, key long, n_shingles long"), 80).collect()
+    like = lambda a, b: a[0] == b[0] and a[1] != b[1] and 100 * min(a[2], b[2]) >= 80 * max(a[2], b[2])
+    assert sorted(map(tuple, found)) == sorted(r for r in rows if any(like(r, other) for other in rows)) and 0 < len(found) < 200
+
+
 def test_connecting_links_join_what_is_similar():
     rng = np.random.default_rng(1)
     base = rng.choice(10_000, 100, replace=False).astype(np.uint64)
