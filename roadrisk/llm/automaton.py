@@ -17,8 +17,9 @@ class SuffixAutomaton:
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length, self.end = [-1], [0], [-1]
         self.starts: list[int] = []
+        self.references = list(references)
         at = 0
-        for reference in references:
+        for reference in self.references:
             self.starts.append(at)
             last = 0
             for token in reference:
@@ -55,6 +56,18 @@ class SuffixAutomaton:
             self.link[new] = self._split(state, token, self.next[state][token])
         return new
 
+    def places(self) -> list[list[int]]:
+        """For each state, all places where its runs end, in ascending order."""
+        places: list[list[int]] = [[] for _ in self.next]
+        for start, reference in zip(self.starts, self.references):
+            state = 0
+            for at, token in enumerate(reference, start):
+                state = suffix = self.next[state][token]
+                while suffix > 0:
+                    places[suffix].append(at)
+                    suffix = self.link[suffix]
+        return places
+
     def matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """Matching statistics: at each token, the length of the longest run ending there
         that the references have, and the state that recognises it."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm.automaton import SuffixAutomaton
 from roadrisk.llm.fingerprints import compare_with_edits, hashes, positions, winnow
-from roadrisk.llm.licences import PHRASES, scan_licences
+from roadrisk.llm.licences import NOTICES, PHRASES, scan_licences
 from roadrisk.llm.ngram_join import connecting_links, of_like_size, set_key, shingles, similar_groups, verify
 from roadrisk.llm.repeats import remove_repeats
 from roadrisk.llm.words import ALPHANUMERIC, FOLDED_BYTES, words
@@ -204,6 +204,36 @@ def test_notices_need_the_words_that_name_their_licence(spark):
         "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["cc-by-nc-nd"],
         "licensed under a Creative Commons Attribution-NonCommercial License": ["cc-by-nc"],
         "All texts are licensed under CC BY-NC, unless marked": ["cc-by-nc"],
+        "licensed under a Creative Commons Attribution-NonCommercial (see below) 4.0 International License": ["cc-by-nc"],
+        "licensed under a Creative Commons Attribution-Share Alike (see below) 4.0 International License": ["cc-by-sa"],
+        "licensed under a Creative Commons Attribution-Non-Commercial-ShareAlike 2.5 Generic License": ["cc-by-nc-sa"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above notice and this permission notice appear in all copies. The software is provided as is": ["isc"],
     }
     found = scan_licences(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
     assert {list(expected)[r["doc_id"]]: [n["label"] for n in r["notices"]] for r in found} == expected
+
+
+def test_every_place_of_a_run_is_known():
+    rng = random.Random(3)
+    references = [[rng.randrange(2) for _ in range(rng.randrange(1, 14))] for _ in range(7)]
+    automaton, laid = SuffixAutomaton(references), []
+    places = automaton.places()
+    for reference in references:
+        laid.append((sum(len(r) for _, r in laid), reference))
+    for _ in range(300):
+        text = [rng.randrange(2) for _ in range(rng.randrange(1, 9))]
+        *_, (length, state) = automaton.matches(text)
+        run = text[len(text) - length:]
+        assert places[state] == [start + i + length - 1 for start, r in laid for i in range(len(r) - length + 1) if r[i:i + length] == run]
+
+
+def test_whole_licence_texts_and_own_notices(spark):
+    licence = next(text for label, text, _ in NOTICES if label == "mit" and len(text) > 900)
+    altered = licence.replace("copyright", "(c)").replace("ANY CLAIM", "each and every claim")
+    docs = spark.createDataFrame([(1, f"Read this first. {altered} Thanks!"), (2, "Use it as the Example Licence allows, at home")], "doc_id long, text string")
+    found = {r["doc_id"]: r["notices"] for r in scan_licences(docs).collect()}
+    (whole,), none = found[1], found[2]
+    assert none == [] and whole["label"] == "mit" and whole["first"] == 3 and whole["end"] > 160 and whole["share"] > 0.9
+    own = scan_licences(docs, (("example", "as the Example Licence allows", "Example Licence"),)).collect()
+    assert {r["doc_id"]: [n["label"] for n in r["notices"]] for r in own} == {1: [], 2: ["example"]}
