@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_partitions(spark: SparkSession, path: str, partition_col: str) -> bool:
+    """Whether the table in ``path`` holds any rows; a merge that had none to write leaves a folder without partitions."""
+    return any(name.startswith(f"{partition_col}=") for name in folder_names(spark, path))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has finished, by this package's marker or Spark's own, which some clusters switch off."""
     return is_marked_complete(spark, path) or path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -118,7 +123,7 @@ def upsert_latest_versions(spark: SparkSession, table_path: str, batch: DataFram
 
     def merged() -> DataFrame:
         rows = new
-        if path_exists(spark, table_path):
+        if has_partitions(spark, table_path, "id_block"):
             blocks = new.select("id_block").distinct()
             old = spark.read.parquet(table_path).join(blocks, "id_block", "left_semi")
             rows = old.select("collision_id", "id_block", F.struct("loaded_at", latest.alias("fields")).alias("latest"),

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadrisk.functions import hour_bucket, year_month_text
 from roadrisk.operators.collisions import normalize_collisions
 from roadrisk.operators.enrich import join_weather_by_hour
-from roadrisk.operators.merge import path_exists, swap_partitions
+from roadrisk.operators.merge import has_partitions, path_exists, swap_partitions
 from roadrisk.operators.segments import SEGMENTS, segment_predicates, with_segments
 from roadrisk.operators.weather import HOURLY_FIELDS, normalize_weather
 from roadrisk.schemas import RAW_COLLISIONS, RAW_OBSERVATIONS
@@ -81,7 +81,7 @@ def upsert_partitions(spark: SparkSession, changed: DataFrame, table_path: str,
     def merged() -> DataFrame:
         changed.write.mode("overwrite").parquet(f"{staging_path}/changed")
         fresh = spark.read.parquet(f"{staging_path}/changed")
-        if not path_exists(spark, table_path):
+        if not has_partitions(spark, table_path, partition_col):
             return fresh
         touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
         old = spark.read.parquet(table_path).where(F.col(partition_col).isin(touched))

@@ -91,3 +91,10 @@ def test_current_versions_survive_a_stop_and_repeated_deliveries(spark, tmp_path
     for folder in reversed(folders):
         shutil.rmtree(next((tmp_path / "table").glob("id_block=*")))
         assert_same_rows(spark_rows(latest_collision_versions(spark, folder, table)), expected)
+
+
+def test_a_first_batch_without_rows_leaves_a_table_that_later_ones_can_fill(spark, tmp_path):
+    table, counts = str(tmp_path / "counts"), spark.createDataFrame([(2015, 3, 30)], "year int, month int, n long")
+    for number, batch in enumerate((counts.where("n < 0"), counts, counts.where("n < 0"))):
+        upsert_partitions(spark, batch, table, ("year", "month"), "year", str(tmp_path / f"batch={number}"))
+    assert [tuple(r) for r in spark.read.parquet(table).select("year", "month", "n").collect()] == [(2015, 3, 30)]
