@@ -98,3 +98,10 @@ def test_a_first_batch_without_rows_leaves_a_table_that_later_ones_can_fill(spar
     for number, batch in enumerate((counts.where("n < 0"), counts, counts.where("n < 0"))):
         upsert_partitions(spark, batch, table, ("year", "month"), "year", str(tmp_path / f"batch={number}"))
     assert [tuple(r) for r in spark.read.parquet(table).select("year", "month", "n").collect()] == [(2015, 3, 30)]
+
+
+def test_a_first_delivery_without_rows_leaves_a_table_that_later_ones_can_fill(spark, tmp_path):
+    table = str(tmp_path / "table")
+    _merge(spark, table, "none", [], tmp_path / "first")
+    _merge(spark, table, "a", ROWS, tmp_path / "second")
+    assert {r.collision_id: r.versions for r in read_latest_versions(spark, table).collect()} == {1: 3, 2: 1, 3_000_001: 1}
