@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.functions import year_month_text
-from roadrisk.operators.merge import path_exists, swap_partitions
+from roadrisk.operators.merge import has_partitions, swap_partitions
 from roadrisk.operators.stored_reports import PLACE, first_reports, page_rows, payload_lines
 from roadrisk.operators.weather import FLAGGED_COLUMNS
 from roadrisk.schemas import WEATHER_PAGES
@@ -51,7 +51,7 @@ def weather_backfill_stream(spark: SparkSession, pages_path: str, stations: Data
         def merged() -> DataFrame:
             known = spark.read.parquet(f"{table_path}/origin=feed").where(F.col("year_month").isin(months)).select(*KEYS)
             rows = arrived.join(known, KEYS, "left_anti")
-            if path_exists(spark, stored):
+            if has_partitions(spark, stored, "year_month"):
                 earlier = spark.read.parquet(stored).where(F.col("year_month").isin(months))
                 rows = rows.unionByName(earlier)
             return first_reports(rows)
@@ -66,7 +66,7 @@ def weather_backfill_stream(spark: SparkSession, pages_path: str, stations: Data
 def read_stored_reports(spark: SparkSession, table_path: str) -> DataFrame:
     """The reports that downloads have added to the weather table, with the page each comes from."""
     stored = f"{table_path}/origin=stored"
-    if not path_exists(spark, stored):
+    if not has_partitions(spark, stored, "year_month"):
         return spark.read.parquet(f"{table_path}/origin=feed").select(
             *FLAGGED_COLUMNS, *[F.lit(None).cast("long").alias(c) for c in PLACE]).limit(0)
     return spark.read.parquet(stored).select(*FLAGGED_COLUMNS, *PLACE)

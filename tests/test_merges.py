@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators.merge import publish, read_latest_versions, upsert_latest_versions
 from roadrisk.plans.ingest import LATEST_COLLISION_VERSIONS_SQL, latest_collision_versions
+from roadrisk.plans.pipeline import flagged_weather
 from roadrisk.sources import read_table
+from roadrisk.streaming import create_weather_table, read_stored_reports
 from roadrisk.streaming.jobs import upsert_partitions
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
@@ -105,3 +107,9 @@ def test_a_first_delivery_without_rows_leaves_a_table_that_later_ones_can_fill(s
     _merge(spark, table, "none", [], tmp_path / "first")
     _merge(spark, table, "a", ROWS, tmp_path / "second")
     assert {r.collision_id: r.versions for r in read_latest_versions(spark, table).collect()} == {1: 3, 2: 1, 3_000_001: 1}
+
+
+def test_downloads_without_news_leave_no_stored_reports(spark, odd_dir, tmp_path):
+    create_weather_table(flagged_weather(spark, odd_dir), str(tmp_path / "weather"))
+    (tmp_path / "weather" / "origin=stored").mkdir()
+    assert read_stored_reports(spark, str(tmp_path / "weather")).count() == 0
