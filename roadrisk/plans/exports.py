@@ -65,6 +65,7 @@ def month_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     A row goes to each segment it belongs to, in the all scope and, when
     geocoded, in the geocoded scope too. Only non-empty slices get a folder.
+    As most rows are written several times over, the CSV files are compressed.
     Returns one row per slice with its row count, read from the written files.
     """
     out = out_dir or fresh_path(spark, "month_slices")
@@ -75,7 +76,7 @@ def month_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     preds = {("all" if k == "overall" else k): v for k, v in segment_predicates(SEGMENTS).items()}
     scopes = F.array_compact(F.array(F.lit("all"), F.when(is_geocoded(), F.lit("geocoded"))))
     sliced = with_segments(spark.read.parquet(staged), preds).select("*", F.explode(scopes).alias("scope"))
-    write_csv(sliced, out, partition_by=("year_month", "segment", "scope"))
+    write_csv(sliced, out, partition_by=("year_month", "segment", "scope"), compression="gzip")
     return read_back(spark, out, sliced.schema).groupBy("year_month", "segment", "scope").agg(F.count(F.lit(1)).alias("rows"))
 
 

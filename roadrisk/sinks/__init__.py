@@ -18,9 +18,12 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists") -> None:
-    """Header CSV written in parallel, one folder per partition value when ``partition_by``."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+def write_csv(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists", compression: str = "none") -> None:
+    """Header CSV written in parallel, one folder per partition value when ``partition_by``.
+
+    With a ``compression`` such as ``gzip``, files take a fraction of the space; Spark reads them like plain ones.
+    """
+    writer = df.write.mode(mode).options(**CSV_OPTIONS, compression=compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -61,3 +61,17 @@ def test_backfill_inserts_only_missing_reports_once(spark, data_dir, tmp_path):
     backfill_from_pages(spark, data_dir, table_path=table)
     assert backfill_from_pages(spark, data_dir, table_path=table).count() == 0
     assert spark.read.parquet(table).count() >= before
+
+
+def test_month_slices_are_compressed_and_hold_every_column(spark, odd_dir, tmp_path):
+    from roadrisk.plans.exports import month_slices
+    from roadrisk.plans.pipeline import joined_facts
+    from roadrisk.sinks import read_back
+    counted = month_slices(spark, odd_dir, out_dir=str(tmp_path / "slices")).where("segment = 'all' AND scope = 'all'")
+    files = [p for p in (tmp_path / "slices").rglob("part-*")]
+    assert files and all(p.name.endswith(".csv.gz") for p in files)
+    facts = joined_facts(spark, odd_dir)
+    written = read_back(spark, str(tmp_path / "slices/*/segment=all/scope=all"), facts.schema)
+    assert counted.selectExpr("sum(rows)").first()[0] == written.count()
+    sums = ["sum(collision_id)", "sum(CAST(temperature_f AS decimal(9, 2)))", "max(observed_utc)"]
+    assert written.selectExpr(*sums).first() == facts.selectExpr(*sums).first()
