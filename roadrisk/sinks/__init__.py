@@ -85,6 +85,13 @@ def write_layers(df: DataFrame, path: str, layer_col: str, order_by, layers=())
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
-    """Read a dataset this package wrote, with its schema (partition columns included)."""
+    """Read a dataset this package wrote, with its schema (partition columns included).
+
+    Only texts can hold line breaks, so a CSV file without any text is read in
+    parallel, part by part and in its order.
+    """
     reader = spark.read.schema(schema)
-    return reader.options(**CSV_OPTIONS, multiLine=True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+    if fmt != "csv":
+        return reader.format(fmt).load(path)
+    flat = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    return reader.options(**CSV_OPTIONS, multiLine=not all(isinstance(f.dataType, flat) for f in schema.fields)).csv(path)

@@ -63,6 +63,20 @@ def test_backfill_inserts_only_missing_reports_once(spark, data_dir, tmp_path):
     assert spark.read.parquet(table).count() >= before
 
 
+def test_one_ordered_file_is_read_by_several_tasks_in_its_order(spark, tmp_path):
+    from roadrisk.sinks import read_back, write_single_csv
+    rows = spark.range(20_000).selectExpr("id", "timestamp_seconds(id) AS at", "id % 2 = 0 AS even").repartition(4)
+    write_single_csv(rows, str(tmp_path / "ordered"), order_by=["id"])
+    was = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        written = read_back(spark, str(tmp_path / "ordered"), rows.schema)
+        assert written.rdd.getNumPartitions() > 4
+        assert [r.id for r in written.collect()] == list(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", was)
+
+
 def test_month_slices_are_compressed_and_hold_every_column(spark, odd_dir, tmp_path):
     from roadrisk.plans.exports import month_slices
     from roadrisk.plans.pipeline import joined_facts
