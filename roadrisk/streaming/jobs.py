@@ -62,6 +62,9 @@ def collision_join_stream(spark: SparkSession, source_path: str, hourly: DataFra
     ``hourly`` is a static table (one row per station and hour); a
     stream-static inner join needs no state, so records arriving months late
     are joined like any other.
+
+    Spark broadcasts a batch below its broadcast threshold, through its driver,
+    and shuffles larger ones. To catch up on much data, let a batch take many files.
     """
     collisions = normalize_collisions(read_feed(spark, source_path, RAW_COLLISIONS, files_per_batch))
     facts = join_weather_by_hour(collisions, hourly)
