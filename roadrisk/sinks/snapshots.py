@@ -43,6 +43,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    folder, files = _hadoop(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of all versions, complete or not, in ascending order."""
     return sorted(int(name.removeprefix("version-")) for name in folder_names(spark, path) if name.startswith("version-"))

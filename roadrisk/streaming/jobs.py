@@ -15,6 +15,9 @@ stopped job resumes exactly where it left off:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +47,22 @@ def start_query(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+@contextmanager
+def state_parts(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Streams started within keep their state, and shuffle, in ``number`` partitions; if None, in as many as the session says.
+
+    Every micro-batch opens and commits all of them, so a small state should
+    have few. The first run of a checkpoint settles the number for later ones.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, number or before)
+    try:
+        yield  # a stream copies the settings when it starts
+    finally:
+        spark.conf.set(name, before)
+
+
 def weather_ingest_stream(spark: SparkSession, source_path: str, stations: DataFrame, table_path: str,
                           checkpoint_path: str, files_per_batch: int | None = None,
                           available_now: bool = False) -> StreamingQuery:
@@ -119,7 +138,7 @@ def _merge_batches(spark: SparkSession, table_path: str, staging_root: str, keys
 
 def monthly_counts_stream(spark: SparkSession, source_path: str, hourly: DataFrame, table_path: str,
                           checkpoint_path: str, files_per_batch: int | None = None,
-                          available_now: bool = False) -> StreamingQuery:
+                          available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain joined-collision counts per (year, month, segment) as collisions arrive.
 
     The state holds one running count per month and segment; every
@@ -133,12 +152,13 @@ def monthly_counts_stream(spark: SparkSession, source_path: str, hourly: DataFra
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
               .foreachBatch(_merge_batches(spark, table_path, f"{checkpoint_path}/_merges",
                                            ("year", "month", "segment"), "year")))
-    return start_query(writer, available_now)
+    with state_parts(spark, state_partitions):
+        return start_query(writer, available_now)
 
 
 def hourly_weather_stream(spark: SparkSession, source_path: str, stations: DataFrame, table_path: str,
                           checkpoint_path: str, files_per_batch: int | None = None,
-                          available_now: bool = False) -> StreamingQuery:
+                          available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the one-report-per-station-hour table as weather lines arrive.
 
     The state keeps, per station and hour, the earliest report (latest load
@@ -157,4 +177,5 @@ def hourly_weather_stream(spark: SparkSession, source_path: str, stations: DataF
     writer = (hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
               .foreachBatch(_merge_batches(spark, table_path, f"{checkpoint_path}/_merges",
                                            ("station_id", "local_hour"), "year_month")))
-    return start_query(writer, available_now)
+    with state_parts(spark, state_partitions):
+        return start_query(writer, available_now)

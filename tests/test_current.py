@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators.current import latest_versions, match_weather
 from roadrisk.plans import current
 from roadrisk.schemas import RAW_COLLISIONS, RAW_OBSERVATIONS, STATIONS
-from roadrisk.sinks.snapshots import newest_snapshot, read_snapshot, write_snapshot
+from roadrisk.sinks.snapshots import folder_names, newest_snapshot, read_snapshot, write_snapshot
 from roadrisk.streaming import collision_places_stream, month_report_stream, read_month_report
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
@@ -65,6 +65,24 @@ def test_month_report_withdraws_what_revisions_replace(spark, tmp_path, seed):
         (2015, 6, "overall", 2, 2, 0, 2_000_000_003, 0)]
 
 
+def test_small_report_has_few_state_partitions_and_one_place_a_month(spark, tmp_path):
+    """Every micro-batch opens all partitions; a collision that moves within its month stays in its place."""
+    stations = spark.createDataFrame([(1, "A", "A", "America/New_York", 40.0, -73.0, None)], STATIONS)
+    path = {name: str(tmp_path / name) for name in ("collisions", "observations", "places", "report", "c1", "c2")}
+    rows = [_collision(1, "05/01/2015", "9:10", DAY[0]), _collision(1, "05/31/2015", "9:10", DAY[1])]
+    _frame(spark, rows, RAW_COLLISIONS).write.parquet(path["collisions"])
+    _frame(spark, REPORTS, RAW_OBSERVATIONS).write.parquet(path["observations"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    collision_places_stream(spark, path["collisions"], path["places"], path["c1"], available_now=True,
+                            state_partitions=2).awaitTermination()
+    month_report_stream(spark, path["places"], path["observations"], stations, path["report"], path["c2"],
+                        available_now=True, state_partitions=3).awaitTermination()
+    parts = [sum(name.isdigit() for name in folder_names(spark, f"{path[c]}/state/0")) for c in ("c1", "c2")]
+    assert (parts, spark.conf.get("spark.sql.shuffle.partitions")) == ([2, 3], before)
+    assert spark.read.parquet(path["places"]).count() == 1
+    assert read_month_report(spark, path["report"]).where("segment = 'rain'").first()["collisions"] == 1
+
+
 def test_latest_version_decides_even_if_it_cannot_be_joined(spark):
     rows = spark.createDataFrame(
         [(1, dt.datetime(2015, 5, 1, 9, 5), 1, DAY[0]), (1, None, 1, DAY[1]), (2, dt.datetime(2015, 5, 1, 9, 5), 1, DAY[0]),
