@@ -98,10 +98,12 @@ def upsert_partitions(spark: SparkSession, changed: DataFrame, table_path: str,
 
     Only partitions present in ``changed`` are read and rewritten (their list
     is bounded by the partition count). A micro-batch that is replayed after a stop
-    finishes from its own complete staging folder if it has one.
+    finishes from its own complete staging folder if it has one. Its rows are read
+    all the same: a stream saves its state while they are, and fails if they aren't.
     """
+    changed.write.mode("overwrite").parquet(f"{staging_path}/changed")
+
     def merged() -> DataFrame:
-        changed.write.mode("overwrite").parquet(f"{staging_path}/changed")
         fresh = spark.read.parquet(f"{staging_path}/changed")
         if not has_partitions(spark, table_path, partition_col):
             return fresh

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from roadrisk.operators.merge import publish, read_latest_versions, upsert_latest_versions
 from roadrisk.plans.ingest import LATEST_COLLISION_VERSIONS_SQL, latest_collision_versions
 from roadrisk.plans.pipeline import flagged_weather
+from roadrisk.schemas import RAW_COLLISIONS
 from roadrisk.sources import read_table
-from roadrisk.streaming import create_weather_table, read_stored_reports
+from roadrisk.streaming import create_weather_table, monthly_counts_stream, read_stored_reports
 from roadrisk.streaming.jobs import upsert_partitions
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
@@ -113,3 +114,18 @@ def test_downloads_without_news_leave_no_stored_reports(spark, odd_dir, tmp_path
     create_weather_table(flagged_weather(spark, odd_dir), str(tmp_path / "weather"))
     (tmp_path / "weather" / "origin=stored").mkdir()
     assert read_stored_reports(spark, str(tmp_path / "weather")).count() == 0
+
+
+def test_monthly_counts_go_on_after_a_stop_between_the_merge_and_the_end_of_its_batch(spark, tmp_path):
+    hourly = spark.sql("""select 1L station_id, timestamp_ntz'2015-05-31 09:00:00' local_hour, timestamp_ntz'2015-05-31 13:20:00' observed_utc,
+        false freezing, false windy, false low_visibility, true rain, false snow, 50D temperature_f, 9D visibility_mi, 'Rain' events, 'Rain' conditions""")
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+    for number in range(3):
+        row = {"collision_id": number, "crash_date": "05/31/2015", "crash_time": "9:10", "station_id": 1, "loaded_at": dt.datetime(2015, 6, 1)}
+        spark.createDataFrame([tuple(row.get(f.name) for f in RAW_COLLISIONS.fields)], RAW_COLLISIONS).write.mode("append").parquet(landing)
+        monthly_counts_stream(spark, landing, hourly, table, checkpoint, available_now=True, state_partitions=2).awaitTermination()
+        if number == 1:  # as if the job had been stopped before it noted that this batch is done
+            for name in ("1", ".1.crc"):
+                (tmp_path / "checkpoint" / "commits" / name).unlink()
+    counts = spark.read.parquet(table).select("year", "month", "segment", "collisions").collect()
+    assert sorted(map(tuple, counts)) == [(2015, 5, segment, 3) for segment in ("inclement", "overall", "rain")]
